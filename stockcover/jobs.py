@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
+from stockcover.plans import approximate, audits, catalogue, rollups, trends
 from stockcover.plans import coverage as cov
-from stockcover.sources.tables import INVENTORY, MASTER, SALES, read_exports, read_table
+from stockcover.sources import loaders
+from stockcover.sources.tables import FILES, INVENTORY, MASTER, SALES, read_exports, read_table
 
 
 def _analysis(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -120,3 +122,190 @@ def master_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     master = read_table(spark, data_dir, MASTER)
     cols = ["row_no", "brand", "brand_manager", "vendor_sku", "product_name", "cp"]
     return first_rows(master, cols).select("fns", *cols)
+
+
+# --- rollups ----------------------------------------------------------------------------------
+
+
+def coverage_by_sales_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales coverage per delivered sales file, each with its own period length."""
+    sales, master, inventory = read_exports(spark, data_dir)
+    return rollups.coverage_by_sales_file(sales, master, inventory, read_table(spark, data_dir, FILES))
+
+
+def brand_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per brand: listings, stock, value, units sold, run rate and coverage."""
+    return rollups.brand_coverage_rollup(_inventory_report(spark, data_dir, days), days)
+
+
+def brand_manager_exceptions(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
+                             min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
+    """Work list per brand manager."""
+    analysis, _, master, inventory = _analysis(spark, data_dir, days)
+    report = cov.inventory_coverage_report(inventory, analysis, master, days)
+    return rollups.brand_manager_exceptions(analysis, report, min_doc)
+
+
+def location_run_rate(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Run rate of each product at each fulfilment location."""
+    return rollups.location_run_rate(sales_coverage_analysis(spark, data_dir, days), days)
+
+
+def stock_value_by_band(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Stock value held in each coverage band across all listings."""
+    return rollups.stock_value_by_band(_inventory_report(spark, data_dir, days))
+
+
+def dead_stock_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Unsold listings per brand with their stock and value."""
+    return rollups.dead_stock_by_brand(zero_sales_report(spark, data_dir, days))
+
+
+def reorder_candidates(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Selling listings that run out within 15 days."""
+    return rollups.reorder_candidates(_inventory_report(spark, data_dir, days))
+
+
+def band_counts_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Stock-bucket counts of valid sales lines per brand."""
+    return rollups.band_counts_by_brand(sales_coverage_analysis(spark, data_dir, days))
+
+
+def top_products_by_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
+    """The best-selling products by valid units."""
+    return rollups.top_products_by_units(sales_coverage_analysis(spark, data_dir, days), k)
+
+
+def top_overstock_value(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
+    """The overstocked listings tying up the most stock value."""
+    return rollups.top_overstock_value(_inventory_report(spark, data_dir, days), k)
+
+
+def negative_stock_listings(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Listings reporting negative stock."""
+    return rollups.negative_stock_listings(_inventory_report(spark, data_dir, days))
+
+
+def inventory_headline(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Headline figures of the listing side."""
+    return rollups.inventory_headline(_inventory_report(spark, data_dir, days))
+
+
+def coverage_days_sweep(spark: SparkSession, data_dir: str, days_list=(7, 14, 27, 30, 60, 90)) -> DataFrame:
+    """Bucket, out-of-stock and overstock counts for several period lengths in one job."""
+    sales, master, inventory = read_exports(spark, data_dir)
+    return rollups.coverage_days_sweep(sales, master, inventory, days_list)
+
+
+# --- audits -----------------------------------------------------------------------------------
+
+
+def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns that an input lacks; empty when all are present."""
+    sales, master, inventory = read_exports(spark, data_dir)
+    return audits.required_column_check(spark, {SALES: sales, MASTER: master, INVENTORY: inventory})
+
+
+def duplicate_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with more than one listing."""
+    return audits.duplicate_listing_audit(read_table(spark, data_dir, INVENTORY))
+
+
+def master_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product keys entered more than once in the master."""
+    return audits.master_conflict_audit(read_table(spark, data_dir, MASTER))
+
+
+def unmatched_sales_products(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Sold products missing from the master, the listings or both."""
+    analysis, _, _, inventory = _analysis(spark, data_dir, days)
+    return audits.unmatched_sales_products(analysis, inventory)
+
+
+def measure_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How measure text parses, per table and column."""
+    return audits.measure_parse_audit(*read_exports(spark, data_dir))
+
+
+def quarantine_bad_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose measure text is present but not a number."""
+    return audits.quarantine_bad_measures(*read_exports(spark, data_dir))
+
+
+def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales ids that would match the master after trimming and upper-casing."""
+    return audits.key_variant_audit(read_table(spark, data_dir, SALES), read_table(spark, data_dir, MASTER))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales file, lines dated before the file's period."""
+    return audits.late_line_report(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FILES))
+
+
+def redelivered_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines delivered more than once."""
+    return audits.redelivered_line_audit(read_table(spark, data_dir, SALES))
+
+
+def sales_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales file: delivered, distinct and valid lines and units."""
+    return audits.sales_file_reconciliation(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FILES))
+
+
+# --- loads ------------------------------------------------------------------------------------
+
+
+def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed sales feed."""
+    return loaders.load_sales_feed(read_table(spark, data_dir, SALES))
+
+
+def load_inventory_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, cleaned listings."""
+    return loaders.load_inventory_exports(read_table(spark, data_dir, INVENTORY))
+
+
+def load_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed product master."""
+    return loaders.load_product_master(read_table(spark, data_dir, MASTER))
+
+
+# --- trends -----------------------------------------------------------------------------------
+
+
+def daily_units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per product by business day of sale."""
+    return trends.daily_units_by_product(read_table(spark, data_dir, SALES))
+
+
+def rolling_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day run rate per product for every day it sold."""
+    return trends.rolling_run_rate(daily_units_by_product(spark, data_dir))
+
+
+def period_run_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run rate per product and sales period beside the previous period's."""
+    return trends.period_run_rate_change(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FILES))
+
+
+# --- catalogue and approximate summaries ------------------------------------------------------
+
+
+def linked_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product keys grouped transitively through shared vendor SKU codes."""
+    return catalogue.linked_product_groups(read_table(spark, data_dir, MASTER))
+
+
+def approx_distinct_products_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Approximate distinct products sold per brand."""
+    return approximate.approx_distinct_products_by_brand(sales_coverage_analysis(spark, data_dir, days))
+
+
+def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Approximate quantiles of listing-level coverage."""
+    return approximate.approx_doc_quantiles(_inventory_report(spark, data_dir, days))
+
+
+def approx_top_sellers(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Products holding at least 1% of valid units."""
+    return approximate.approx_top_sellers(sales_coverage_analysis(spark, data_dir, days))
