@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
 from stockcover.plans import approximate, audits, catalogue, rollups, trends
 from stockcover.plans import coverage as cov
+from stockcover.sinks import reports
 from stockcover.sources import loaders
 from stockcover.sources.tables import FILES, INVENTORY, MASTER, SALES, read_exports, read_table
 
@@ -309,3 +310,23 @@ def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT
 def approx_top_sellers(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Products holding at least 1% of valid units."""
     return approximate.approx_top_sellers(sales_coverage_analysis(spark, data_dir, days))
+
+
+# --- writers ----------------------------------------------------------------------------------
+
+
+def process_exports_run(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, root: str | None = None,
+                        database: str | None = None) -> DataFrame:
+    """Produces and writes every report of one run; returns (report, rows, written)."""
+    sales, master, inventory = read_exports(spark, data_dir)
+    return reports.process_exports_run(sales, master, inventory, days, root, database)
+
+
+def refresh_report_tables(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
+                          min_doc: float = DEFAULT_MIN_DOC, out_of_stock_table: str = "out_of_stock_data",
+                          overstock_table: str = "overstock_data", root: str | None = None,
+                          database: str = "default") -> DataFrame:
+    """Replaces the two catalog tables that feed downstream pivots; returns their shapes."""
+    sales, master, inventory = read_exports(spark, data_dir)
+    return reports.refresh_report_tables(sales, master, inventory, days, min_doc, out_of_stock_table,
+                                         overstock_table, root, database)

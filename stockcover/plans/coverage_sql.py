@@ -213,3 +213,22 @@ FIRST_LISTING_STOCK_SQL = f"WITH {BASE_CTES} SELECT product_id, listing_row_no,
 MASTER_FIRST_ROWS_SQL = f"""WITH {BASE_CTES}
 SELECT fns, row_no, brand, brand_manager, vendor_sku, product_name, cp FROM master_first
 """
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+PROCESS_EXPORTS_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, {_count(sql)} AS rows, "
+    + (f"{_count(sql)} > 0" if name == "zero_sales_report" else "true") + " AS written"
+    for name, sql in [
+        ("sales_coverage_analysis", SALES_COVERAGE_ANALYSIS_SQL), ("out_of_stock_report", OUT_OF_STOCK_REPORT_SQL),
+        ("overstock_report", OVERSTOCK_REPORT_SQL), ("unique_product_report", UNIQUE_PRODUCT_REPORT_SQL),
+        ("inventory_coverage_report", INVENTORY_COVERAGE_REPORT_SQL), ("zero_sales_report", ZERO_SALES_REPORT_SQL),
+        ("out_of_stock_summary", OUT_OF_STOCK_SUMMARY_SQL), ("overstock_summary", OVERSTOCK_SUMMARY_SQL),
+    ])
+
+REFRESH_REPORT_TABLES_SQL = (
+    f"SELECT 'out_of_stock_data' AS table_name, {_count(OUT_OF_STOCK_REPORT_SQL)} AS rows, CAST(19 AS BIGINT) AS columns "
+    f"UNION ALL SELECT 'overstock_data', {_count(OVERSTOCK_REPORT_SQL)}, CAST(19 AS BIGINT)")
