@@ -17,10 +17,12 @@ REQUIRED_COLUMN_CHECK_SQL = """
 SELECT * FROM (VALUES ('sales_report', 'product_id')) t(input_table, missing_column) WHERE false
 """
 
-DUPLICATE_LISTING_AUDIT_SQL = f"""WITH {CLEAN_LISTINGS_CTES}
+DUPLICATE_LISTING_AUDIT_SQL = f"""WITH {CLEAN_LISTINGS_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY row_no) AS rn
+           FROM clean WHERE product_id IS NOT NULL)
 SELECT product_id, count(*) AS listings, min(row_no) AS first_row_no,
-       {num('arg_min(stock, row_no)')} AS first_stock, sum({num('stock')}) AS total_stock
-FROM clean WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2
+       max(CASE WHEN rn = 1 THEN {num('stock')} END) AS first_stock, sum({num('stock')}) AS total_stock
+FROM ranked GROUP BY product_id HAVING count(*) >= 2
 """
 
 MASTER_CONFLICT_AUDIT_SQL = """
