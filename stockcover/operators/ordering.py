@@ -54,8 +54,10 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     """Feed lines with redelivered copies once.
 
     Copies of a line share its ``row_no`` and are equal in every column, so a distinct over the
-    projected columns keeps exactly one row per ``row_no``. It plans as a hash aggregate whose
-    exchange is keyed by the whole line, which spreads evenly however skewed the products are,
-    and filters on the line's own columns are pushed below it.
+    projected columns keeps exactly one row per ``row_no``. The lines are hash-partitioned by
+    ``row_no`` first: copies meet in one task, the exchange is even however skewed the products
+    are (every line has its own ``row_no``), and the distinct then runs without a map-side
+    partial aggregate, which would remove almost nothing since copies are rare. Filters on the
+    line's own columns are still pushed below the exchange.
     """
-    return df.distinct()
+    return df.repartition(ROW_ORDER).distinct()

@@ -8,6 +8,8 @@ rows come from window ranking and the two lookups are separate joins.
 
 from __future__ import annotations
 
+from stockcover.functions.measures import COVERAGE_BANDS
+
 DAYS = 27
 MIN_DOC = 90
 
@@ -178,12 +180,9 @@ STOCK_BUCKET_COUNTS_SQL = f"WITH {R1} SELECT {bucket_counts_sql()} FROM r1"
 
 
 def band_sql(doc_col: str, field: int) -> str:
-    bands = [(90, "overstocked", "000000", "FFFFFF"), (60, "excess", "8B4513", "FFFFFF"),
-             (45, "high", "87CEEB", "000000"), (30, "monitor", "FFFF00", "000000"),
-             (15, "optimal", "008000", "FFFFFF"), (7, "low", "FFA500", "FFFFFF"),
-             (0, "critical", "FF0000", "FFFFFF")]
+    """CASE expression giving field ``field`` (0 band, 1 fill, 2 font) of ``COVERAGE_BANDS``."""
     d = f"coalesce({doc_col}, 0.0)"
-    whens = " ".join(f"WHEN {d} >= {lo} THEN '{vals[field]}'" for lo, *vals in bands)
+    whens = " ".join(f"WHEN {d} >= {lower} THEN '{values[field]}'" for lower, *values in reversed(COVERAGE_BANDS))
     return f"(CASE {whens} END)"
 
 
