@@ -73,6 +73,17 @@ def round2(c: Column | str) -> Column:
     return F.rint(as_column(c) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 
 
+def sum_of_rounded(c: Column | str) -> Column:
+    """Aggregate: the sum of values that have at most two decimal places (run rates, coverage,
+    stock values), rounded back to two places.
+
+    The exact sum of such values has two places too, so the rounding removes only the error
+    of floating-point addition, and the result no longer depends on the order in which a
+    distributed aggregation adds the values.
+    """
+    return round2(F.sum(as_column(c)))
+
+
 def daily_run_rate(units: Column | str, days: Column | str | int) -> Column:
     """DRR: units per day over the period, rounded to two places; 0 unless units are positive."""
     units = as_column(units)

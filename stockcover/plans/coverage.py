@@ -32,6 +32,7 @@ from stockcover.functions.measures import (
     parse_number,
     round2,
     stock_value,
+    sum_of_rounded,
     summary_label,
     zero_if_null,
 )
@@ -148,8 +149,12 @@ def unique_product_report(analysis: DataFrame) -> DataFrame:
     report carries the meaningful product coverage. Text columns take the first non-null value
     by row order. Ordered by product id.
     """
-    sums = [F.sum(zero_if_null(parse_number(c) if c == "cp" else F.col(c))).alias(c)
-            for c in UNIQUE_PRODUCT_SUMS if c in analysis.columns]
+    def total(c: str) -> Column:
+        if c in ("drr", "doc"):
+            return sum_of_rounded(zero_if_null(c))
+        return F.sum(zero_if_null(parse_number(c) if c == "cp" else F.col(c)))
+
+    sums = [total(c).alias(c) for c in UNIQUE_PRODUCT_SUMS if c in analysis.columns]
     firsts = [first_non_null(c).alias(c) for c in UNIQUE_PRODUCT_FIRSTS if c in analysis.columns]
     grouped = analysis.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*sums, *firsts)
     cols = [c for c in UNIQUE_PRODUCT_COLUMNS if c in grouped.columns]
@@ -166,14 +171,15 @@ def exception_summary(report: DataFrame) -> DataFrame:
         return report.sparkSession.createDataFrame([], "label string, doc double, drr double")
     if "product_id" not in report.columns:
         return brand_only_summary(report)
-    grouped = report.groupBy("brand", "product_id").agg(F.sum("doc").alias("doc"), F.sum("drr").alias("drr"))
+    grouped = report.groupBy("brand", "product_id").agg(sum_of_rounded("doc").alias("doc"),
+                                                        sum_of_rounded("drr").alias("drr"))
     out = grouped.select("brand", "product_id", summary_label("brand", "product_id").alias("label"), "doc", "drr")
     return out.orderBy(F.col("brand").asc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
 def brand_only_summary(report: DataFrame) -> DataFrame:
     """Per-brand summary of an exception report, labelled by the brand alone (``nan`` if null)."""
-    grouped = report.groupBy("brand").agg(F.sum("doc").alias("doc"), F.sum("drr").alias("drr"))
+    grouped = report.groupBy("brand").agg(sum_of_rounded("doc").alias("doc"), sum_of_rounded("drr").alias("drr"))
     out = grouped.select("brand", summary_label("brand").alias("label"), "doc", "drr")
     return out.orderBy(F.col("brand").asc_nulls_last())
 
@@ -302,6 +308,3 @@ def first_listing_stock(inventory: DataFrame) -> DataFrame:
     )
     return agg.select("product_id", "listing_row_no", parse_number("_stock").alias("stock"))
 
-
-def round_sum(c: str) -> Column:
-    return round2(F.sum(c))

@@ -21,6 +21,7 @@ from stockcover.functions.measures import (
     days_of_coverage,
     in_bucket,
     round2,
+    sum_of_rounded,
     zero_if_null,
 )
 from stockcover.operators.lookups import product_lookup
@@ -86,7 +87,7 @@ def brand_coverage_rollup(inventory_report: DataFrame, days: int = DEFAULT_DAYS)
     validate_days(days)
     grouped = inventory_report.groupBy("brand").agg(
         F.count("*").alias("listings"), F.sum("stock").alias("stock"),
-        F.sum("stock_value").alias("stock_value"), F.sum("sales_qty").alias("sales_qty"),
+        sum_of_rounded("stock_value").alias("stock_value"), F.sum("sales_qty").alias("sales_qty"),
     )
     return (grouped.withColumn("drr", daily_run_rate("sales_qty", days))
             .withColumn("doc", days_of_coverage("stock", "drr")))
@@ -104,13 +105,13 @@ def brand_manager_exceptions(analysis: DataFrame, inventory_report: DataFrame,
     zero = inventory_report.where(F.col("sales_qty") == 0)
     listing_side = zero.groupBy("brand_manager").agg(
         F.lit(0).cast("long").alias("out_of_stock_lines"), F.lit(0).cast("long").alias("overstock_lines"),
-        F.count("*").alias("zero_sales_listings"), F.sum("stock_value").alias("dead_stock_value"),
+        F.count("*").alias("zero_sales_listings"), sum_of_rounded("stock_value").alias("dead_stock_value"),
     )
     both = sales_side.unionByName(listing_side).groupBy("brand_manager").agg(
         F.sum("out_of_stock_lines").alias("out_of_stock_lines"),
         F.sum("overstock_lines").alias("overstock_lines"),
         F.sum("zero_sales_listings").alias("zero_sales_listings"),
-        _sum0("dead_stock_value").alias("dead_stock_value"),
+        F.coalesce(sum_of_rounded("dead_stock_value"), F.lit(0.0)).alias("dead_stock_value"),
     )
     return both.where((F.col("out_of_stock_lines") > 0) | (F.col("overstock_lines") > 0)
                       | (F.col("zero_sales_listings") > 0))
@@ -127,13 +128,13 @@ def stock_value_by_band(inventory_report: DataFrame) -> DataFrame:
     """Listings, stock and stock value per coverage band of the listing report."""
     banded = inventory_report.withColumn("band", coverage_band("doc"))
     return banded.groupBy("band").agg(
-        F.count("*").alias("listings"), F.sum("stock").alias("stock"), F.sum("stock_value").alias("stock_value"))
+        F.count("*").alias("listings"), F.sum("stock").alias("stock"), sum_of_rounded("stock_value").alias("stock_value"))
 
 
 def dead_stock_by_brand(zero_sales: DataFrame) -> DataFrame:
     """Unsold listings per brand with their stock and stock value (negative stock included)."""
     return zero_sales.groupBy("brand").agg(
-        F.count("*").alias("listings"), F.sum("stock").alias("stock"), F.sum("stock_value").alias("stock_value"))
+        F.count("*").alias("listings"), F.sum("stock").alias("stock"), sum_of_rounded("stock_value").alias("stock_value"))
 
 
 def reorder_candidates(inventory_report: DataFrame, horizon_days: float = 15.0) -> DataFrame:
@@ -189,9 +190,9 @@ def inventory_headline(inventory_report: DataFrame) -> DataFrame:
         F.count("*").alias("listings"),
         distinct_products.alias("products"),
         _sum0("stock").alias("total_stock"),
-        _sum0("stock_value").alias("total_stock_value"),
+        F.coalesce(sum_of_rounded("stock_value"), F.lit(0.0)).alias("total_stock_value"),
         F.count_if(unsold).alias("zero_sales_listings"),
-        _sum0(F.when(unsold, F.col("stock_value"))).alias("zero_sales_value"),
+        F.coalesce(sum_of_rounded(F.when(unsold, F.col("stock_value"))), F.lit(0.0)).alias("zero_sales_value"),
     )
 
 
