@@ -18,14 +18,24 @@ from stockcover.sources import loaders
 from stockcover.sources.tables import FILES, INVENTORY, MASTER, SALES, read_exports, read_table
 
 
-def _analysis(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+# Sales columns every coverage computation needs. Jobs that use only some report columns
+# project the feed to these (plus their own) before copies are removed: the distinct keys on
+# every column it is given, so narrowing the feed first is what keeps the exchange narrow.
+LINE_COLUMNS = ("row_no", "product_id", "units", "amount")
+
+
+def _analysis(spark: SparkSession, data_dir: str, days: int,
+              sales_columns: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     sales, master, inventory = read_exports(spark, data_dir)
+    if sales_columns is not None:
+        sales = sales.select(*[c for c in sales.columns if c in sales_columns])
     return cov.sales_coverage_analysis(sales, master, inventory, days), sales, master, inventory
 
 
 def _inventory_report(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
-    analysis, _, master, inventory = _analysis(spark, data_dir, days)
-    return cov.inventory_coverage_report(inventory, analysis, master, days)
+    sales, master, inventory = read_exports(spark, data_dir)
+    sold = cov.valid_sales_lines(sales.select(*LINE_COLUMNS))
+    return cov.inventory_coverage_report(inventory, sold, master, days)
 
 
 def sales_coverage_analysis(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -46,7 +56,7 @@ def overstock_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAY
 
 def unique_product_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """One row per sold product with six summed measures."""
-    return cov.unique_product_report(sales_coverage_analysis(spark, data_dir, days))
+    return cov.unique_product_report(_analysis(spark, data_dir, days, (*LINE_COLUMNS, "sku_id"))[0])
 
 
 def clean_inventory_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +76,18 @@ def zero_sales_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DA
 
 def out_of_stock_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Brand and product summary of the out-of-stock lines (the data behind its chart)."""
-    return cov.exception_summary(out_of_stock_report(spark, data_dir, days))
+    return cov.exception_summary(cov.out_of_stock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0]))
 
 
 def overstock_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                       min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Brand and product summary of the overstock lines."""
-    return cov.exception_summary(overstock_report(spark, data_dir, days, min_doc))
+    return cov.exception_summary(cov.overstock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0], min_doc))
 
 
 def brand_only_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per-brand summary of the out-of-stock lines, labelled by brand alone."""
-    return cov.brand_only_summary(out_of_stock_report(spark, data_dir, days))
+    return cov.brand_only_summary(cov.out_of_stock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0]))
 
 
 def headline_metrics(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -88,12 +98,12 @@ def headline_metrics(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAY
 
 def stock_bucket_counts(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Valid sales lines in six coverage buckets."""
-    return cov.stock_bucket_counts(sales_coverage_analysis(spark, data_dir, days))
+    return cov.stock_bucket_counts(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
 
 
 def coverage_band_rows(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Each valid sales line's coverage band and colours."""
-    return cov.coverage_band_rows(sales_coverage_analysis(spark, data_dir, days))
+    return cov.coverage_band_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
 
 
 def raw_units_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,14 +152,14 @@ def brand_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEFAUL
 def brand_manager_exceptions(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                              min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Work list per brand manager."""
-    analysis, _, master, inventory = _analysis(spark, data_dir, days)
+    analysis, _, master, inventory = _analysis(spark, data_dir, days, LINE_COLUMNS)
     report = cov.inventory_coverage_report(inventory, analysis, master, days)
     return rollups.brand_manager_exceptions(analysis, report, min_doc)
 
 
 def location_run_rate(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Run rate of each product at each fulfilment location."""
-    return rollups.location_run_rate(sales_coverage_analysis(spark, data_dir, days), days)
+    return rollups.location_run_rate(_analysis(spark, data_dir, days, (*LINE_COLUMNS, "location_id"))[0], days)
 
 
 def stock_value_by_band(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -169,12 +179,12 @@ def reorder_candidates(spark: SparkSession, data_dir: str, days: int = DEFAULT_D
 
 def band_counts_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Stock-bucket counts of valid sales lines per brand."""
-    return rollups.band_counts_by_brand(sales_coverage_analysis(spark, data_dir, days))
+    return rollups.band_counts_by_brand(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
     """The best-selling products by valid units."""
-    return rollups.top_products_by_units(sales_coverage_analysis(spark, data_dir, days), k)
+    return rollups.top_products_by_units(_analysis(spark, data_dir, days, LINE_COLUMNS)[0], k)
 
 
 def top_overstock_value(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
@@ -219,7 +229,7 @@ def master_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_sales_products(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Sold products missing from the master, the listings or both."""
-    analysis, _, _, inventory = _analysis(spark, data_dir, days)
+    analysis, _, _, inventory = _analysis(spark, data_dir, days, LINE_COLUMNS)
     return audits.unmatched_sales_products(analysis, inventory)
 
 
@@ -299,7 +309,7 @@ def linked_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Approximate distinct products sold per brand."""
-    return approximate.approx_distinct_products_by_brand(sales_coverage_analysis(spark, data_dir, days))
+    return approximate.approx_distinct_products_by_brand(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
 
 
 def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -309,7 +319,7 @@ def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT
 
 def approx_top_sellers(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Products holding at least 1% of valid units."""
-    return approximate.approx_top_sellers(sales_coverage_analysis(spark, data_dir, days))
+    return approximate.approx_top_sellers(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
 
 
 # --- writers ----------------------------------------------------------------------------------

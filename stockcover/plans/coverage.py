@@ -127,19 +127,27 @@ def sales_coverage_analysis(sales: DataFrame, master: DataFrame, inventory: Data
     return arrange(out, SALES_COVERAGE_LEADING)
 
 
-def out_of_stock_report(analysis: DataFrame) -> DataFrame:
-    """Sales coverage lines whose stock is zero or unknown (unknown is written as 0).
+def out_of_stock_rows(analysis: DataFrame) -> DataFrame:
+    """Sales coverage lines whose stock is zero or unknown (unknown is written as 0), unordered.
 
-    Negative stock is not out of stock. ``doc`` is 0 on every row. Ordered by doc, then row_no.
+    Negative stock is not out of stock. ``doc`` is 0 on every row.
     """
-    out = analysis.withColumn("stock", zero_if_null("stock")).where(F.col("stock") == 0)
-    return out.orderBy(F.col("doc").asc_nulls_last(), F.col(ROW_ORDER))
+    return analysis.withColumn("stock", zero_if_null("stock")).where(F.col("stock") == 0)
+
+
+def out_of_stock_report(analysis: DataFrame) -> DataFrame:
+    """The out-of-stock lines ordered by doc, then row_no."""
+    return out_of_stock_rows(analysis).orderBy(F.col("doc").asc_nulls_last(), F.col(ROW_ORDER))
+
+
+def overstock_rows(analysis: DataFrame, min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
+    """Sales coverage lines covered for ``min_doc`` days or more, unordered."""
+    return analysis.where(F.col("doc") >= F.lit(float(min_doc)))
 
 
 def overstock_report(analysis: DataFrame, min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
-    """Sales coverage lines covered for ``min_doc`` days or more, highest coverage first."""
-    out = analysis.where(F.col("doc") >= F.lit(float(min_doc)))
-    return out.orderBy(F.col("doc").desc_nulls_last(), F.col(ROW_ORDER))
+    """The overstock lines, highest coverage first, then by row_no."""
+    return overstock_rows(analysis, min_doc).orderBy(F.col("doc").desc_nulls_last(), F.col(ROW_ORDER))
 
 
 def unique_product_report(analysis: DataFrame) -> DataFrame:
@@ -251,22 +259,25 @@ def clean_inventory_export(raw: DataFrame) -> DataFrame:
     return clean_listings(raw)
 
 
-def units_by_product(analysis: DataFrame) -> DataFrame:
-    """Units of the sales coverage lines per product id, null id kept, as ``sales_qty``."""
-    return analysis.groupBy("product_id").agg(F.sum("units").alias("sales_qty"))
+def units_by_product(sold: DataFrame) -> DataFrame:
+    """Units per product id, null id kept, as ``sales_qty``."""
+    return sold.groupBy("product_id").agg(F.sum("units").alias("sales_qty"))
 
 
-def inventory_coverage_report(inventory: DataFrame, analysis: DataFrame, master: DataFrame,
+def inventory_coverage_report(inventory: DataFrame, sold: DataFrame, master: DataFrame,
                               days: int = DEFAULT_DAYS) -> DataFrame:
     """Per cleaned listing: cost, stock value, units sold, DRR and DOC.
 
-    Listings of one product are not merged: each gets the product's full units. Cost comes from
-    the first master row; missing cost and stock count as 0 and the stock text is kept as
-    ``stock_raw``. A listing without sales has DRR and DOC 0.
+    ``sold`` holds the valid sales lines with their parsed units: the sales coverage report, or
+    ``valid_sales_lines`` of a narrow projection of the feed (the same lines and units; the
+    lookups of the coverage report do not change its rows). Listings of one product are not
+    merged: each gets the product's full units. Cost comes from the first master row; missing
+    cost and stock count as 0 and the stock text is kept as ``stock_raw``. A listing without
+    sales has DRR and DOC 0.
     """
     days_col = _days_column(days)
     listings = clean_listings(inventory).withColumnRenamed("stock", "stock_raw")
-    sold = units_by_product(analysis).withColumnRenamed("product_id", "_sold_key")
+    sold = units_by_product(sold).withColumnRenamed("product_id", "_sold_key")
     first_master = master_first_rows(master, ["brand", "brand_manager", "vendor_sku", "cp"])
     first_master = first_master.drop(ROW_ORDER).withColumnRenamed("fns", "_master_key")
     out = join_lookup(listings, sold, "product_id", "_sold_key")

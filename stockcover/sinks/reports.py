@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,15 +89,11 @@ def process_exports_run(sales: DataFrame, master: DataFrame, inventory: DataFram
 
     write_report(cov.sales_coverage_analysis(sales, master, inventory, days), root, "sales_coverage_analysis", database)
     analysis = read_report(spark, root, "sales_coverage_analysis")
-    out_of_stock = cov.out_of_stock_report(analysis)
-    overstock = cov.overstock_report(analysis, min_doc)
-    write_report(out_of_stock, root, "out_of_stock_report", database)
-    write_report(overstock, root, "overstock_report", database)
+    write_report(cov.out_of_stock_report(analysis), root, "out_of_stock_report", database)
+    write_report(cov.overstock_report(analysis, min_doc), root, "overstock_report", database)
     write_report(cov.unique_product_report(analysis), root, "unique_product_report", database)
-    write_report(cov.exception_summary(read_report(spark, root, "out_of_stock_report")), root,
-                 "out_of_stock_summary", database)
-    write_report(cov.exception_summary(read_report(spark, root, "overstock_report")), root,
-                 "overstock_summary", database)
+    write_report(cov.exception_summary(cov.out_of_stock_rows(analysis)), root, "out_of_stock_summary", database)
+    write_report(cov.exception_summary(cov.overstock_rows(analysis, min_doc)), root, "overstock_summary", database)
     write_report(cov.inventory_coverage_report(inventory, analysis, master, days), root,
                  "inventory_coverage_report", database)
     zero = cov.zero_sales_report(read_report(spark, root, "inventory_coverage_report"))
@@ -123,8 +120,15 @@ def refresh_report_tables(sales: DataFrame, master: DataFrame, inventory: DataFr
     spark = sales.sparkSession
     root = (root or f"{default_root(spark)}/stockcover_tables").rstrip("/")
     analysis = cov.sales_coverage_analysis(sales, master, inventory, days)
-    write_report(cov.out_of_stock_report(analysis), root, out_of_stock_table, database)
-    write_report(cov.overstock_report(analysis, min_doc), root, overstock_table, database)
+    # Both tables come from one computation of the coverage: the rows either needs are kept
+    # (memory, then disk) for the two writes; a lost executor's share is recomputed.
+    exceptions = analysis.where((F.coalesce("stock", F.lit(0.0)) == 0) | (F.col("doc") >= F.lit(float(min_doc))))
+    exceptions = exceptions.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_report(cov.out_of_stock_report(exceptions), root, out_of_stock_table, database)
+        write_report(cov.overstock_report(exceptions, min_doc), root, overstock_table, database)
+    finally:
+        exceptions.unpersist()
     parts = []
     for name in (out_of_stock_table, overstock_table):
         table = spark.table(f"{database}.{_short(name)}")
