@@ -149,6 +149,12 @@ def brand_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEFAUL
     return rollups.brand_coverage_rollup(_inventory_report(spark, data_dir, days), days)
 
 
+def category_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per product category: listings, stock, value, units sold, run rate and coverage."""
+    master = read_table(spark, data_dir, MASTER)
+    return rollups.category_coverage_rollup(_inventory_report(spark, data_dir, days), master, days)
+
+
 def brand_manager_exceptions(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                              min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Work list per brand manager."""

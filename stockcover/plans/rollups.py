@@ -24,7 +24,7 @@ from stockcover.functions.measures import (
     sum_of_rounded,
     zero_if_null,
 )
-from stockcover.operators.lookups import product_lookup
+from stockcover.operators.lookups import join_lookup, master_first_rows, product_lookup
 from stockcover.operators.ordering import ROW_ORDER
 from stockcover.operators.validation import require_columns, validate_days
 from stockcover.plans.coverage import (
@@ -93,6 +93,25 @@ def brand_coverage_rollup(inventory_report: DataFrame, days: int = DEFAULT_DAYS)
             .withColumn("doc", days_of_coverage("stock", "drr")))
 
 
+def category_coverage_rollup(inventory_report: DataFrame, master: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per product category: listings, stock, stock value, units sold, DRR and DOC.
+
+    A listing's category is the category of its product's first master row (null when the
+    product has no master row), matched like every other lookup: exactly, null matching null.
+    As in the listing report, a product's sales count once per listing.
+    """
+    validate_days(days)
+    categories = master_first_rows(master, ["category"]).select(
+        F.col("fns").alias("_category_key"), "category")
+    with_category = join_lookup(inventory_report.drop("category"), categories, "product_id", "_category_key")
+    grouped = with_category.groupBy("category").agg(
+        F.count("*").alias("listings"), F.sum("stock").alias("stock"),
+        sum_of_rounded("stock_value").alias("stock_value"), F.sum("sales_qty").alias("sales_qty"),
+    )
+    return (grouped.withColumn("drr", daily_run_rate("sales_qty", days))
+            .withColumn("doc", days_of_coverage("stock", "drr")))
+
+
 def brand_manager_exceptions(analysis: DataFrame, inventory_report: DataFrame,
                              min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Work list per brand manager: out-of-stock and overstock lines, unsold listings and the

@@ -51,6 +51,15 @@ SELECT brand, listings, stock, stock_value, sales_qty, {drr('sales_qty')} AS drr
 FROM g
 """
 
+CATEGORY_COVERAGE_ROLLUP_SQL = f"""WITH {R6},
+c AS (SELECT r6.*, m.category FROM r6 LEFT JOIN master_first m ON r6.product_id IS NOT DISTINCT FROM m.fns),
+g AS (SELECT category, count(*) AS listings, sum(stock) AS stock, sum(stock_value) AS stock_value,
+             sum(sales_qty) AS sales_qty FROM c GROUP BY category)
+SELECT category, listings, stock, stock_value, sales_qty, {drr('sales_qty')} AS drr,
+       {doc('stock', drr('sales_qty'))} AS doc
+FROM g
+"""
+
 BRAND_MANAGER_EXCEPTIONS_SQL = f"""WITH {R6}, {OUT_OF_STOCK_CTES}, {OVERSTOCK_CTES},
 managers AS (
   SELECT brand_manager FROM r2_rows UNION SELECT brand_manager FROM r3_rows
