@@ -31,7 +31,6 @@ from stockcover.plans.coverage import (
     bucket_count_columns,
     valid_sales_lines,
     with_coverage,
-    without_lookup_columns,
 )
 
 
@@ -60,7 +59,8 @@ def coverage_by_sales_file(sales: DataFrame, master: DataFrame, inventory: DataF
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
     manifest = sales_files(files).select("file_id", F.col("days").cast("int").alias("days"))
     lookup = product_lookup(master, inventory)
-    lines = valid_sales_lines(without_lookup_columns(sales, lookup)).join(manifest, "file_id")
+    narrow = sales.select(*[c for c in (ROW_ORDER, "file_id", "product_id", "units", "amount") if c in sales.columns])
+    lines = valid_sales_lines(narrow).join(manifest, "file_id")
     covered = with_coverage(lines, lookup, F.col("days"))
     per_file = covered.groupBy("file_id").agg(
         F.count("*").alias("lines"),
@@ -227,7 +227,8 @@ def coverage_days_sweep(sales: DataFrame, master: DataFrame, inventory: DataFram
     days_values = sorted({validate_days(d) for d in days_list})
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
     lookup = product_lookup(master, inventory)
-    lines = valid_sales_lines(without_lookup_columns(sales, lookup)).select("product_id", "units")
+    narrow = sales.select(*[c for c in (ROW_ORDER, "product_id", "units", "amount") if c in sales.columns])
+    lines = valid_sales_lines(narrow).select("product_id", "units")
     base = lines.join(lookup.select("_lookup_key", "stock"),
                       F.col("product_id").eqNullSafe(F.col("_lookup_key")), "left")
     per_days = base.select("units", "stock", F.explode(F.array(*[F.lit(d) for d in days_values])).alias("days"))
@@ -239,7 +240,7 @@ def coverage_days_sweep(sales: DataFrame, master: DataFrame, inventory: DataFram
         F.count_if(_out_of_stock()).alias("out_of_stock"),
         F.count_if(F.col("doc") >= F.lit(float(min_doc))).alias("overstock"),
     )
-    wanted = sales.sparkSession.createDataFrame([(d,) for d in days_values], "days int")
+    wanted = sales.sparkSession.range(1).select(F.explode(F.array(*[F.lit(d) for d in days_values])).alias("days"))
     out = wanted.join(counts, "days", "left")
     names = ["total_lines", *[b[0] for b in STOCK_BUCKETS], "out_of_stock", "overstock"]
     return out.select("days", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
