@@ -28,17 +28,45 @@ def drop_empty_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.na.drop(how="all", subset=columns)
 
 
-def drop_description_rows(df: DataFrame, file_col: str = "file_id", order: str = ROW_ORDER) -> DataFrame:
-    """Drops the lowest-``order`` row of each file, whatever it holds.
+def drop_description_rows(df: DataFrame, file_col: str = "file_id", order: str = ROW_ORDER,
+                          among: DataFrame | None = None) -> DataFrame:
+    """Drops the lowest-``order`` row of each file (of ``among``, default ``df``), whatever
+    it holds.
 
     The first row per file is found with a partial aggregate (one row per file leaves each
     task), and removed with an anti join against that small table; no window is partitioned
     by file, so one very large file does not become one task.
     """
-    firsts = df.groupBy(file_col).agg(F.min(order).alias(order))
+    firsts = (df if among is None else among).groupBy(file_col).agg(F.min(order).alias(order))
     return df.join(firsts, [file_col, order], "left_anti").select(*df.columns)
 
 
+def promote_header(df: DataFrame, order: str = ROW_ORDER, file_col: str = "file_id") -> DataFrame:
+    """Uses the first non-empty row as the column names and drops each file's first non-empty
+    row; empty rows stay (``drop_empty_rows`` removes them).
+
+    For exports read with their first header row as names, whose second header row (the
+    description row) carries the names to use. Only that one row reaches the driver; the
+    position columns keep their names. Names are trimmed, and must not clash.
+    """
+    from stockcover.operators.validation import trim_column_names
+
+    data = data_columns(df, exclude=(order, file_col))
+    header = df.where(F.greatest(*[F.col(c).isNotNull() for c in data])).orderBy(order).select(*data).first()
+    if header is None:
+        return df
+    names = [str(header[c]) if header[c] is not None else c for c in data]
+    renamed = df.select(*[F.col(c).alias(n) if c in data else F.col(c)
+                          for c, n in zip(df.columns, _names_in_place(df.columns, data, names))])
+    non_empty = drop_empty_rows(renamed, names)
+    return trim_column_names(drop_description_rows(renamed, file_col, order, among=non_empty))
+
+
+def _names_in_place(columns: Sequence[str], data: Sequence[str], names: Sequence[str]) -> list[str]:
+    mapping = dict(zip(data, names))
+    return [mapping.get(c, c) for c in columns]
+
+
 def clean_listings(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Listing rows without empty rows and without each file's description row, values as is."""
     return drop_description_rows(drop_empty_rows(raw, columns))

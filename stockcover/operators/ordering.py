@@ -50,6 +50,33 @@ def arrange(df: DataFrame, leading: Sequence[str], drop: Sequence[str] = ()) ->
     return df.select(*present, *rest)
 
 
+move_to_front = arrange
+
+
+def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Projects the listed columns that ``df`` has, in the listed order."""
+    return df.select(*[c for c in names if c in df.columns])
+
+
+def move_before(df: DataFrame, names: Sequence[str], anchor: str) -> DataFrame:
+    """Moves ``names`` just before ``anchor``; leaves ``df`` as it is unless all of them exist."""
+    if anchor not in df.columns or any(n not in df.columns for n in names):
+        return df
+    rest = [c for c in df.columns if c not in names]
+    i = rest.index(anchor)
+    return df.select(*rest[:i], *names, *rest[i:])
+
+
+def move_after(df: DataFrame, names: Sequence[str], anchor: str) -> DataFrame:
+    """Moves the present ``names`` just after ``anchor``."""
+    present = [n for n in names if n in df.columns and n != anchor]
+    if anchor not in df.columns or not present:
+        return df
+    rest = [c for c in df.columns if c not in present]
+    i = rest.index(anchor) + 1
+    return df.select(*rest[:i], *present, *rest[i:])
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Feed lines with redelivered copies once.
 

@@ -49,6 +49,28 @@ def write_report(df: DataFrame, root: str, name: str, database: str | None = Non
     return path
 
 
+def replace_table(df: DataFrame, name: str, root: str, database: str = "default") -> str:
+    """Creates or replaces the catalog table ``database.name`` with the rows and schema of
+    ``df``, stored at ``root/name``."""
+    return write_report(df, root, name, database)
+
+
+def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet",
+                  database: str | None = None, skip_empty: Sequence[str] = ("zero_sales_report",)) -> dict[str, bool]:
+    """Writes each report as its own dataset below ``root``; a report named in ``skip_empty``
+    is written only when it has rows, and otherwise earlier output under its name is withdrawn.
+    Returns whether each report was written."""
+    written = {}
+    for name, df in reports.items():
+        if name in skip_empty and df.isEmpty():
+            withdraw_report(df.sparkSession, df.schema, root, name, database)
+            written[name] = False
+        else:
+            write_report(df, root, name, database, fmt)
+            written[name] = True
+    return written
+
+
 def withdraw_report(spark: SparkSession, schema, root: str, name: str, database: str | None = None) -> None:
     """Leaves no rows of an earlier run under ``name``: the catalog entry is dropped and the
     dataset is overwritten by an empty one of the report's schema."""

@@ -108,3 +108,26 @@ def test_headline_figures(tables, analysis):
     assert cov.raw_units_total(sales).first().total_units == 222.0
     b = cov.stock_bucket_counts(analysis).first()
     assert (b.critical, b.low, b.optimal, b.monitor, b.high, b.excess) == (4, 0, 1, 1, 0, 2)
+
+
+def test_column_moves(spark):
+    from stockcover.operators.ordering import move_after, move_before, move_to_front, select_existing
+
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "a int, sku int, b int, mgr int, brand int")
+    assert move_before(df, ["mgr", "brand"], "sku").columns == ["a", "mgr", "brand", "sku", "b"]
+    assert move_before(df.drop("sku"), ["mgr", "brand"], "sku").columns == ["a", "b", "mgr", "brand"]
+    assert move_after(df, ["brand", "zzz"], "a").columns == ["a", "brand", "sku", "b", "mgr"]
+    assert move_to_front(df, ["b", "nope", "a"]).columns == ["b", "a", "sku", "mgr", "brand"]
+    assert select_existing(df, ["brand", "x", "a"]).columns == ["brand", "a"]
+
+
+def test_promote_header(spark):
+    from stockcover.operators.listings import promote_header
+
+    # A made-up export read under its first header row, with an empty row above the second.
+    rows = [(0, 1, None, None, None), (1, 1, " product_id", "stock ", "title"), (2, 1, "A", "30", "x"),
+            (3, 2, "B", "1", "y")]
+    df = spark.createDataFrame(rows, "row_no bigint, file_id bigint, c1 string, c2 string, c3 string")
+    out = promote_header(df)
+    assert out.columns == ["row_no", "file_id", "product_id", "stock", "title"]
+    assert sorted(r.row_no for r in out.collect()) == [0, 2]

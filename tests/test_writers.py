@@ -72,3 +72,13 @@ def test_master_merge_is_order_free_and_idempotent(spark, scratch):
     got = {r.fns: (r.master_row_no, r.brand) for r in current_master(spark, target).collect()}
     assert got == {"A": (1, "Acme"), "B": (3, None), "C": (5, "Core"), "D": (6, "Core"), "E": (7, "Core"),
                    "G": (8, "Acme"), "H": (9, "Acme"), None: (10, "Ghost")}
+
+
+def test_write_reports_in_csv_and_skip_empty(spark, scratch):
+    from stockcover.sinks.reports import write_reports
+
+    rows = spark.createDataFrame([(1, "a")], "row_no bigint, v string")
+    empty = rows.where("row_no > 5")
+    got = write_reports({"kept": rows, "zero_sales_report": empty}, scratch, fmt="csv")
+    assert got == {"kept": True, "zero_sales_report": False}
+    assert spark.read.option("header", False).csv(f"{scratch}/kept").count() == 1
