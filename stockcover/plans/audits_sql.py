@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stockcover.plans.coverage_sql import CLEAN_LISTINGS_CTES, R1, TOKENS_SQL, num, r2, units_clean
+from stockcover.plans.coverage_sql import CLEAN_LISTINGS_CTES, COVERAGE_CTES, TOKENS_SQL, num, round2, units_clean
 
 
 def _missing(x: str) -> str:
@@ -36,8 +36,8 @@ SELECT fns, count(*) AS entries, count(DISTINCT brand) AS brands, count(DISTINCT
 FROM ranked GROUP BY fns HAVING count(*) >= 2
 """
 
-UNMATCHED_SALES_PRODUCTS_SQL = f"""WITH {R1}, {CLEAN_LISTINGS_CTES},
-p AS (SELECT product_id, count(*) AS lines, sum(units) AS units FROM r1
+UNMATCHED_SALES_PRODUCTS_SQL = f"""WITH {COVERAGE_CTES}, {CLEAN_LISTINGS_CTES},
+p AS (SELECT product_id, count(*) AS lines, sum(units) AS units FROM sales_coverage
       WHERE product_id IS NOT NULL GROUP BY product_id),
 flags AS (
   SELECT p.*, EXISTS (SELECT 1 FROM product_master m WHERE m.fns = p.product_id) AS in_master,
@@ -116,7 +116,7 @@ daily AS (SELECT product_id, sale_date, sum({units_clean('units')}) AS units, co
 DAILY_UNITS_BY_PRODUCT_SQL = f"WITH {DAILY_CTES} SELECT * FROM daily"
 
 ROLLING_RUN_RATE_SQL = f"""WITH {DAILY_CTES}
-SELECT a.product_id, a.sale_date, sum(b.units) AS units_7d, {r2('sum(b.units) / 7')} AS drr_7d
+SELECT a.product_id, a.sale_date, sum(b.units) AS units_7d, {round2('sum(b.units) / 7')} AS drr_7d
 FROM daily a JOIN daily b ON a.product_id = b.product_id
   AND b.sale_date BETWEEN a.sale_date - INTERVAL 6 DAY AND a.sale_date
 WHERE a.product_id IS NOT NULL
@@ -132,7 +132,7 @@ pp AS (SELECT d.product_id, n.period_start, n.days, n.period_no, sum(d.units) AS
          ON d.sale_date >= n.period_start AND d.sale_date < n.period_start + n.days
        WHERE d.product_id IS NOT NULL
        GROUP BY d.product_id, n.period_start, n.days, n.period_no HAVING sum(d.units) > 0),
-rated AS (SELECT *, {r2('units / days')} AS drr FROM pp)
+rated AS (SELECT *, {round2('units / days')} AS drr FROM pp)
 SELECT r.product_id, r.period_start, r.units, r.drr,
        CASE WHEN r.period_no = 1 THEN NULL ELSE coalesce(p.drr, 0.0) END AS prev_drr
 FROM rated r LEFT JOIN rated p ON p.product_id = r.product_id AND p.period_no = r.period_no - 1

@@ -25,16 +25,16 @@ def num(x: str) -> str:
             f"THEN CAST(trim(CAST({x} AS VARCHAR), ' ') AS DOUBLE) END)")
 
 
-def r2(x: str) -> str:
+def round2(x: str) -> str:
     return f"(round_even(({x}) * 100, 0) / 100 + 0.0)"
 
 
 def drr(units: str, days: str | int = DAYS) -> str:
-    return f"(CASE WHEN {units} > 0 THEN {r2(f'{units} / {days}')} ELSE 0.0 END)"
+    return f"(CASE WHEN {units} > 0 THEN {round2(f'{units} / {days}')} ELSE 0.0 END)"
 
 
 def doc(stock: str, drr_sql: str) -> str:
-    return f"(CASE WHEN {stock} IS NOT NULL AND {drr_sql} > 0 THEN {r2(f'{stock} / {drr_sql}')} ELSE 0.0 END)"
+    return f"(CASE WHEN {stock} IS NOT NULL AND {drr_sql} > 0 THEN {round2(f'{stock} / {drr_sql}')} ELSE 0.0 END)"
 
 
 def units_clean(x: str) -> str:
@@ -61,10 +61,10 @@ listing_first AS (
 
 
 def coverage_ctes(days: str | int = DAYS) -> str:
-    """CTEs ending in ``r1``: the per-line sales coverage for ``days`` (a number or column)."""
+    """CTEs ending in ``sales_coverage``: the per-line sales coverage for ``days`` (a number or column)."""
     d = drr("v.units", days)
     return BASE_CTES + f""",
-r1 AS (
+sales_coverage AS (
   SELECT v.row_no, v.file_id, v.product_id, m.vendor_sku, m.product_name, m.brand_manager,
          m.brand, v.sku_id, v.units, v.amount, m.fns, m.cp, {d} AS drr, s.stock,
          {doc('s.stock', d)} AS doc, v.location_id, v.fulfilment, v.sale_date, v.reported_at
@@ -74,7 +74,7 @@ r1 AS (
 """
 
 
-R1 = coverage_ctes()
+COVERAGE_CTES = coverage_ctes()
 
 CLEAN_LISTINGS_CTES = """
 non_empty AS (
@@ -88,14 +88,14 @@ clean AS (
 """
 
 SOLD_CTES = """
-sold AS (SELECT product_id, sum(units) AS sales_qty FROM r1 GROUP BY product_id)
+sold AS (SELECT product_id, sum(units) AS sales_qty FROM sales_coverage GROUP BY product_id)
 """
 
-R6_CTES = f"""
-r6 AS (
+LISTING_COVERAGE_TAIL = f"""
+listing_coverage AS (
   SELECT c.row_no, c.file_id, c.product_id, m.vendor_sku, m.brand, m.brand_manager,
          coalesce({num('m.cp')}, 0.0) AS cp, coalesce({num('c.stock')}, 0.0) AS stock,
-         {r2(f"coalesce({num('m.cp')}, 0.0) * coalesce({num('c.stock')}, 0.0)")} AS stock_value,
+         {round2(f"coalesce({num('m.cp')}, 0.0) * coalesce({num('c.stock')}, 0.0)")} AS stock_value,
          coalesce(s.sales_qty, 0.0) AS sales_qty,
          {drr('coalesce(s.sales_qty, 0.0)')} AS drr,
          {doc(f"coalesce({num('c.stock')}, 0.0)", drr('coalesce(s.sales_qty, 0.0)'))} AS doc,
@@ -105,41 +105,41 @@ r6 AS (
   LEFT JOIN master_first m ON c.product_id IS NOT DISTINCT FROM m.fns)
 """
 
-R6 = R1 + "," + CLEAN_LISTINGS_CTES + "," + SOLD_CTES + "," + R6_CTES
+LISTING_COVERAGE_CTES = COVERAGE_CTES + "," + CLEAN_LISTINGS_CTES + "," + SOLD_CTES + "," + LISTING_COVERAGE_TAIL
 
-SALES_COVERAGE_ANALYSIS_SQL = f"WITH {R1} SELECT * FROM r1"
+SALES_COVERAGE_ANALYSIS_SQL = f"WITH {COVERAGE_CTES} SELECT * FROM sales_coverage"
 
 OUT_OF_STOCK_CTES = """
-r2_rows AS (SELECT * REPLACE (coalesce(stock, 0.0) AS stock) FROM r1 WHERE coalesce(stock, 0.0) = 0)
+out_of_stock_rows AS (SELECT * REPLACE (coalesce(stock, 0.0) AS stock) FROM sales_coverage WHERE coalesce(stock, 0.0) = 0)
 """
 OVERSTOCK_CTES = f"""
-r3_rows AS (SELECT * FROM r1 WHERE doc >= {MIN_DOC})
+overstock_rows AS (SELECT * FROM sales_coverage WHERE doc >= {MIN_DOC})
 """
 
-OUT_OF_STOCK_REPORT_SQL = f"WITH {R1}, {OUT_OF_STOCK_CTES} SELECT * FROM r2_rows ORDER BY doc, row_no"
+OUT_OF_STOCK_REPORT_SQL = f"WITH {COVERAGE_CTES}, {OUT_OF_STOCK_CTES} SELECT * FROM out_of_stock_rows ORDER BY doc, row_no"
 
-OVERSTOCK_REPORT_SQL = f"WITH {R1}, {OVERSTOCK_CTES} SELECT * FROM r3_rows ORDER BY doc DESC, row_no"
+OVERSTOCK_REPORT_SQL = f"WITH {COVERAGE_CTES}, {OVERSTOCK_CTES} SELECT * FROM overstock_rows ORDER BY doc DESC, row_no"
 
 
 def _first_nn(c: str) -> str:
     return f"arg_min({c}, row_no) FILTER (WHERE {c} IS NOT NULL) AS {c}"
 
 
-UNIQUE_PRODUCT_REPORT_SQL = f"""WITH {R1}
+UNIQUE_PRODUCT_REPORT_SQL = f"""WITH {COVERAGE_CTES}
 SELECT product_id, {_first_nn('vendor_sku')}, {_first_nn('product_name')},
        {_first_nn('brand_manager')}, {_first_nn('brand')}, {_first_nn('sku_id')},
        sum(coalesce(units, 0.0)) AS units, sum(coalesce(amount, 0.0)) AS amount,
        {_first_nn('fns')}, sum(coalesce({num('cp')}, 0.0)) AS cp,
        sum(coalesce(drr, 0.0)) AS drr, sum(coalesce(stock, 0.0)) AS stock,
        sum(coalesce(doc, 0.0)) AS doc
-FROM r1 WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY product_id
+FROM sales_coverage WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY product_id
 """
 
 CLEAN_INVENTORY_EXPORT_SQL = f"WITH {CLEAN_LISTINGS_CTES} SELECT * FROM clean"
 
-INVENTORY_COVERAGE_REPORT_SQL = f"WITH {R6} SELECT * FROM r6"
+INVENTORY_COVERAGE_REPORT_SQL = f"WITH {LISTING_COVERAGE_CTES} SELECT * FROM listing_coverage"
 
-ZERO_SALES_REPORT_SQL = f"WITH {R6} SELECT * FROM r6 WHERE sales_qty = 0"
+ZERO_SALES_REPORT_SQL = f"WITH {LISTING_COVERAGE_CTES} SELECT * FROM listing_coverage WHERE sales_qty = 0"
 
 
 def _summary(rows: str) -> str:
@@ -150,20 +150,20 @@ SELECT brand, product_id,
 FROM {rows} GROUP BY brand, product_id ORDER BY brand NULLS LAST, product_id NULLS LAST"""
 
 
-OUT_OF_STOCK_SUMMARY_SQL = f"WITH {R1}, {OUT_OF_STOCK_CTES} {_summary('r2_rows')}"
+OUT_OF_STOCK_SUMMARY_SQL = f"WITH {COVERAGE_CTES}, {OUT_OF_STOCK_CTES} {_summary('out_of_stock_rows')}"
 
-OVERSTOCK_SUMMARY_SQL = f"WITH {R1}, {OVERSTOCK_CTES} {_summary('r3_rows')}"
+OVERSTOCK_SUMMARY_SQL = f"WITH {COVERAGE_CTES}, {OVERSTOCK_CTES} {_summary('overstock_rows')}"
 
-BRAND_ONLY_SUMMARY_SQL = f"""WITH {R1}, {OUT_OF_STOCK_CTES}
+BRAND_ONLY_SUMMARY_SQL = f"""WITH {COVERAGE_CTES}, {OUT_OF_STOCK_CTES}
 SELECT brand, coalesce(brand, 'nan') AS label, sum(doc) AS doc, sum(drr) AS drr
-FROM r2_rows GROUP BY brand ORDER BY brand NULLS LAST
+FROM out_of_stock_rows GROUP BY brand ORDER BY brand NULLS LAST
 """
 
-HEADLINE_METRICS_SQL = f"""WITH {R1}
-SELECT (SELECT count(*) FROM r1) AS total_lines,
+HEADLINE_METRICS_SQL = f"""WITH {COVERAGE_CTES}
+SELECT (SELECT count(*) FROM sales_coverage) AS total_lines,
        (SELECT CAST(trunc(coalesce(sum(units), 0.0)) AS BIGINT) FROM parsed) AS total_units,
-       (SELECT coalesce(sum(amount), 0.0) FROM r1) AS gmv,
-       (SELECT avg(doc) FROM r1) AS avg_doc
+       (SELECT coalesce(sum(amount), 0.0) FROM sales_coverage) AS gmv,
+       (SELECT avg(doc) FROM sales_coverage) AS avg_doc
 """
 
 
@@ -176,7 +176,7 @@ def bucket_counts_sql(doc_col: str = "doc") -> str:
             f"count(*) FILTER (WHERE {doc_col} >= 60) AS excess")
 
 
-STOCK_BUCKET_COUNTS_SQL = f"WITH {R1} SELECT {bucket_counts_sql()} FROM r1"
+STOCK_BUCKET_COUNTS_SQL = f"WITH {COVERAGE_CTES} SELECT {bucket_counts_sql()} FROM sales_coverage"
 
 
 def band_sql(doc_col: str, field: int) -> str:
@@ -186,10 +186,10 @@ def band_sql(doc_col: str, field: int) -> str:
     return f"(CASE {whens} END)"
 
 
-COVERAGE_BAND_ROWS_SQL = f"""WITH {R1}
+COVERAGE_BAND_ROWS_SQL = f"""WITH {COVERAGE_CTES}
 SELECT row_no, product_id, doc, {band_sql('doc', 0)} AS band, {band_sql('doc', 1)} AS fill_rgb,
        {band_sql('doc', 2)} AS font_rgb
-FROM r1
+FROM sales_coverage
 """
 
 RAW_UNITS_TOTAL_SQL = f"""WITH lines AS (SELECT DISTINCT * FROM sales_report)
@@ -201,10 +201,10 @@ SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_id FROM lines))
 FROM lines
 """
 
-INVENTORY_SHAPE_SQL = f"""WITH {R6}
+INVENTORY_SHAPE_SQL = f"""WITH {LISTING_COVERAGE_CTES}
 SELECT 'clean_inventory' AS table_name, (SELECT count(*) FROM clean) AS rows, CAST(5 AS BIGINT) AS columns
 UNION ALL
-SELECT 'zero_sales', (SELECT count(*) FROM r6 WHERE sales_qty = 0), CAST(16 AS BIGINT)
+SELECT 'zero_sales', (SELECT count(*) FROM listing_coverage WHERE sales_qty = 0), CAST(16 AS BIGINT)
 """
 
 FIRST_LISTING_STOCK_SQL = f"WITH {BASE_CTES} SELECT product_id, listing_row_no, stock FROM listing_first"
