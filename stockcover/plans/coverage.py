@@ -70,10 +70,16 @@ def _days_column(days: int | Column | str) -> Column:
 # --- sales side -------------------------------------------------------------------------------
 
 
-def parsed_sales_lines(sales: DataFrame) -> DataFrame:
+def parsed_sales_lines(sales: DataFrame, unique_lines: bool = False) -> DataFrame:
     """Sales lines with copies once, ``units`` cleaned (missing or negative = 0) and ``amount``
-    parsed (null when it does not parse). An absent amount column stays absent."""
-    lines = distinct_lines(sales)
+    parsed (null when it does not parse). An absent amount column stays absent.
+
+    ``unique_lines`` says the feed already holds one row per ``row_no`` (for example the typed
+    feed written by ``load_sales_feed``), which skips the exchange that removes copies. Note
+    that the typed feed has nulled missing-value tokens, so an id such as ``NA`` there matches
+    the null lookup key.
+    """
+    lines = sales if unique_lines else distinct_lines(sales)
     out = lines.withColumn("units", clean_units("units"))
     if "amount" in lines.columns:
         out = out.withColumn("amount", parse_number("amount"))
@@ -88,13 +94,13 @@ def valid_line_condition(df: DataFrame) -> Column:
     return cond
 
 
-def valid_sales_lines(sales: DataFrame) -> DataFrame:
+def valid_sales_lines(sales: DataFrame, unique_lines: bool = False) -> DataFrame:
     """Valid sales lines, copies once, with parsed measures.
 
     The validity filter is applied to the raw text before the copies are removed; copies are
     identical, so the result is the same, and fewer rows reach the exchange.
     """
-    return parsed_sales_lines(sales.where(valid_line_condition(sales)))
+    return parsed_sales_lines(sales.where(valid_line_condition(sales)), unique_lines)
 
 
 def without_lookup_columns(sales: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -112,17 +118,19 @@ def with_coverage(lines: DataFrame, lookup: DataFrame, days: int | Column | str)
 
 
 def sales_coverage_analysis(sales: DataFrame, master: DataFrame, inventory: DataFrame,
-                            days: int = DEFAULT_DAYS) -> DataFrame:
+                            days: int = DEFAULT_DAYS, unique_lines: bool = False) -> DataFrame:
     """Per valid sales line: master details, DRR, first-listing stock and DOC.
 
     Copies of a line count once. A product's master brand replaces the seller's brand even when
     it is null. ``cp`` is passed through as text. Unmatched lookups give nulls, and a null
-    product id matches the null master key and the null listing key.
+    product id matches the null master key and the null listing key. Measures may be text or
+    already parsed numbers; with ``unique_lines`` (a feed of one row per ``row_no``) the copies
+    are not looked for.
     """
     validate_days(days)
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
     lookup = product_lookup(master, inventory)
-    out = with_coverage(valid_sales_lines(without_lookup_columns(sales, lookup)), lookup, days)
+    out = with_coverage(valid_sales_lines(without_lookup_columns(sales, lookup), unique_lines), lookup, days)
     return arrange(out, SALES_COVERAGE_LEADING)
 
 

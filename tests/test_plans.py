@@ -66,3 +66,16 @@ def test_report_properties(spark):
     assert analysis.select("row_no").distinct().count() == n <= distinct_lines
     listings = jobs.inventory_coverage_report(spark, d).count()
     assert listings == jobs.clean_inventory_export(spark, d).count()
+
+
+def test_typed_unique_feed_gives_the_same_coverage(spark):
+    from stockcover.sources import loaders
+    from stockcover.sources.tables import read_exports
+
+    sales, master, listings = read_exports(spark, data_dir("odd"))
+    typed = loaders.load_sales_feed(sales).drop("units_text", "amount_text")
+    a = sorted(tuple(r) for r in cov.sales_coverage_analysis(sales, master, listings).drop("brand").collect())
+    b = sorted(tuple(r) for r in cov.sales_coverage_analysis(typed, master, listings, unique_lines=True)
+               .select(*[c for c in cov.sales_coverage_analysis(sales, master, listings).columns if c != "brand"])
+               .collect())
+    assert len(a) == len(b) and a == b
