@@ -50,34 +50,53 @@ def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFram
     yield pd.concat([rows, pd.DataFrame({"key": [None], "weight": [total], "is_total": [True]})], ignore_index=True)
 
 
+def _merge(batches: Iterator[pd.DataFrame], k: int) -> tuple[pd.Series, float]:
+    """Merges summaries (and their totals) into one summary of at most ``k`` counters."""
+    counters = pd.Series(dtype="float64")
+    total = 0.0
+    for pdf in batches:
+        total += float(pdf.loc[pdf["is_total"], "weight"].sum())
+        part = pdf.loc[~pdf["is_total"]]
+        if not part.empty:
+            counters = _prune(counters.add(part.groupby("key")["weight"].sum(), fill_value=0.0), k)
+    return counters, total
+
+
+def _merge_summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters, total = _merge(batches, k)
+        rows = pd.DataFrame({"key": counters.index.astype(object), "weight": counters.values, "is_total": False})
+        yield pd.concat([rows, pd.DataFrame({"key": [None], "weight": [total], "is_total": [True]})],
+                        ignore_index=True)
+    return run
+
+
 def _merge_and_select(k: int, support: float, slack: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="float64")
-        total = 0.0
-        for pdf in batches:
-            total += float(pdf.loc[pdf["is_total"], "weight"].sum())
-            part = pdf.loc[~pdf["is_total"]]
-            if not part.empty:
-                counters = _prune(counters.add(part.groupby("key")["weight"].sum(), fill_value=0.0), k)
+        counters, total = _merge(batches, k)
         keep = counters[counters >= (support - slack) * total]
         yield pd.DataFrame({"key": keep.index.astype(object), "weight": keep.values + slack * total / 2})
     return run
 
 
 def heavy_hitters(df: DataFrame, key: str, weight: str, support: float = 0.01,
-                  error: float = 0.001) -> DataFrame:
+                  error: float = 0.001, fan_in: int = 1000) -> DataFrame:
     """Keys holding at least ``support`` of the total weight, with estimated weights.
 
     Every key at or above ``support`` is reported, no key below ``support - error`` is, and each
     estimate is within ``error`` of the total weight of the key's true weight. Each task
-    summarises its partition in one pass with ``k`` counters; the summaries (``k`` rows per
-    task, independent of the data size) are merged in one task.
+    summarises its partition in one pass with ``k`` counters. Summaries are merged in a tree:
+    groups of up to ``fan_in`` task summaries first, then the group summaries in one task, so
+    no task holds more than ``k`` counters or reads more than ``fan_in`` summaries per level.
     """
     k = math.ceil(2.0 / error)
     slack = 1.0 / (k + 1)
     source = df.select(F.col(key).cast("string").alias("key"), F.col(weight).cast("double").alias("weight"))
     sketches = source.mapInPandas(lambda it: misra_gries(it, k), _SKETCH_SCHEMA)
-    merged = sketches.repartition(1).mapInPandas(_merge_and_select(k, support, slack), "key string, weight double")
+    group = F.floor(F.spark_partition_id() / F.lit(fan_in))
+    grouped = (sketches.withColumn("_group", group).repartition("_group").drop("_group")
+               .mapInPandas(_merge_summaries(k), _SKETCH_SCHEMA))
+    merged = grouped.repartition(1).mapInPandas(_merge_and_select(k, support, slack), "key string, weight double")
     return merged.select(F.col("key").alias(key), F.col("weight").alias(f"approx_{weight}"))
 
 

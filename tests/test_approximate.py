@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockcover import jobs
@@ -11,7 +12,8 @@ from stockcover.operators.sketches import heavy_hitters
 from tests.conftest import data_dir
 
 
-def test_heavy_hitters_bounds_on_skewed_input(spark):
+@pytest.mark.parametrize("fan_in", [1000, 2])
+def test_heavy_hitters_bounds_on_skewed_input(spark, fan_in):
     rng = random.Random(11)
     # Made-up weights: one key holds a third of the weight, a few are near the thresholds.
     rows = [("hot", 1.0)] * 30000 + [("near", 1.0)] * 1100 + [("half", 1.0)] * 480
@@ -22,7 +24,7 @@ def test_heavy_hitters_bounds_on_skewed_input(spark):
     for k, w in rows:
         if k is not None:
             exact[k] = exact.get(k, 0.0) + w
-    got = {r.key: r.approx_w for r in heavy_hitters(df, "key", "w", 0.01, 0.001).collect()}
+    got = {r.key: r.approx_w for r in heavy_hitters(df, "key", "w", 0.01, 0.001, fan_in=fan_in).collect()}
     for k, w in exact.items():
         if w >= 0.01 * total:
             assert k in got
