@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
+from stockcover.operators.validation import require_columns
 from stockcover.plans import approximate, audits, catalogue, rollups, trends
 from stockcover.plans import coverage as cov
 from stockcover.sinks import reports
@@ -34,7 +35,8 @@ def _analysis(spark: SparkSession, data_dir: str, days: int,
 
 def _inventory_report(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
     sales, master, inventory = read_exports(spark, data_dir)
-    sold = cov.valid_sales_lines(sales.select(*LINE_COLUMNS))
+    require_columns({SALES: sales, MASTER: master, INVENTORY: inventory})
+    sold = cov.valid_sales_lines(sales.select(*[c for c in LINE_COLUMNS if c in sales.columns]))
     return cov.inventory_coverage_report(inventory, sold, master, days)
 
 
