@@ -7,8 +7,14 @@ from pyspark.sql import SparkSession
 # Settings that matter at cluster scale: adaptive execution re-plans joins from runtime sizes
 # (a lookup is broadcast only when its measured size is under the threshold), coalesces small
 # shuffle partitions and splits skewed join partitions, such as the best seller's sales lines.
+# The adaptive broadcast threshold applies to sizes measured at run time: a product lookup
+# (one row per product) measured under 128 MB is broadcast instead of shuffling the whole
+# sales feed for the join; a larger one falls back to a sort-merge join. Shuffle partitions
+# are coalesced towards 256 MB each.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
