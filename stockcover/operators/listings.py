@@ -67,6 +67,12 @@ def _names_in_place(columns: Sequence[str], data: Sequence[str], names: Sequence
     return [mapping.get(c, c) for c in columns]
 
 
-def clean_listings(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Listing rows without empty rows and without each file's description row, values as is."""
-    return drop_description_rows(drop_empty_rows(raw, columns))
+def clean_listings(raw: DataFrame, columns: Sequence[str] | None = None, file_col: str = "file_id",
+                   order: str = ROW_ORDER) -> DataFrame:
+    """Listing rows without empty rows and without each file's description row, values as is.
+
+    ``file_col`` names the file of a row and ``order`` its position (for rows read by
+    ``sources.delimited.scan_csv``: ``source_file`` and ``file_row``).
+    """
+    columns = list(columns) if columns is not None else data_columns(raw, exclude=(order, file_col))
+    return drop_description_rows(drop_empty_rows(raw, columns), file_col, order)
