@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockcover.plans import coverage as cov
 from tests.golden import golden_tables
@@ -131,3 +132,31 @@ def test_promote_header(spark):
     out = promote_header(df)
     assert out.columns == ["row_no", "file_id", "product_id", "stock", "title"]
     assert sorted(r.row_no for r in out.collect()) == [0, 2]
+
+
+def test_summaries_without_product_or_brand(analysis):
+    by_brand = cov.exception_summary(cov.out_of_stock_rows(analysis).drop("product_id"))
+    assert [(r.label, r.doc, r.drr) for r in by_brand.collect()] == [("Ghost", 0.0, 1.0), ("nan", 0.0, 2.0)]
+    empty = cov.exception_summary(cov.out_of_stock_rows(analysis).drop("brand"))
+    assert empty.columns == ["label", "doc", "drr"] and empty.count() == 0
+
+
+def test_keys_match_exactly(spark, tables):
+    _, master, listings = tables
+    # Made-up lines whose ids differ from the master key only in case or padding.
+    sales = spark.createDataFrame([(1, 0, "a", "s", "x", "1", "1"), (2, 0, "A ", "s", "x", "1", "1")],
+                                  "row_no bigint, file_id bigint, product_id string, sku_id string, brand string, "
+                                  "units string, amount string")
+    rows = cov.sales_coverage_analysis(sales, master, listings, 27).collect()
+    assert [(r.product_id, r.fns, r.stock) for r in sorted(rows)] == [("a", None, None), ("A ", None, None)]
+
+
+def test_no_valid_line_leaves_every_listing_unsold(spark, tables):
+    sales, master, listings = tables
+    invalid = sales.withColumn("amount", F.lit("0"))
+    analysis = cov.sales_coverage_analysis(invalid, master, listings, 27)
+    assert analysis.count() == 0
+    report = cov.inventory_coverage_report(listings, analysis, master, 27)
+    assert cov.zero_sales_report(report).count() == cov.clean_inventory_export(listings).count() == 9
+    h = cov.headline_metrics(invalid, master, listings, 27).first()
+    assert (h.total_lines, h.total_units, h.gmv, h.avg_doc) == (0, 222, 0.0, None)
