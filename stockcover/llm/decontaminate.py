@@ -26,11 +26,11 @@ BENCHMARK_BLOCK_BYTES = 8 << 20
 
 # Letters and digits stay (A-Z in lower case), as does every byte of a character beyond ASCII;
 # all other ASCII characters separate words.
-_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
+    return text.translate(WORD_BYTES).split()
 
 
 class PhraseTable:
