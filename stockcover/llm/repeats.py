@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockcover.llm.texts import utf8
 
+BROADCAST_BYTES = 32 << 20  # a side measured to be smaller is sent to every executor
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -75,6 +76,19 @@ def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def join_found(docs: DataFrame, found: DataFrame, lists: str, how: str) -> DataFrame:
+    """``docs`` joined with ``found`` (one row per key ``row``, with the array column ``lists``).
+
+    What was found is stored and measured first: while it is small it goes to the documents, so that
+    whole texts needn't be exchanged; beyond ``BROADCAST_BYTES`` both sides are.
+    """
+    found = found.withColumnRenamed("row", "of_row").checkpoint()
+    rows, elements = found.agg(F.count("*"), F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()
+    if 64 * rows + 48 * elements <= BROADCAST_BYTES:
+        found = F.broadcast(found)
+    return docs.join(found, F.col("row") == F.col("of_row"), how).drop("of_row")
+
+
 def cut_ranges(docs: DataFrame, ranges: DataFrame, cut: Callable[[bytes, list[tuple[int, int]]], tuple],
                schema: str) -> DataFrame:
     """``document`` and the struct ``result`` that ``cut(text, ranges)`` gives for each row.
@@ -90,5 +104,5 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, cut: Callable[[bytes, list[tu
                 for text, spans in zip(texts, found)]
         return pd.DataFrame(rows, columns=names)
 
-    joined = docs.join(by_row.withColumnRenamed("row", "of_row"), F.col("row") == F.col("of_row"), "left")
-    return joined.select("document", apply("text", "ranges").alias("result"))
+    joined = join_found(docs.select("document", "row"), by_row, "ranges", "left")
+    return joined.select("document", apply(utf8("document.text"), "ranges").alias("result"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcover.llm.repeats import cut_ranges, flat_rows, window_hashes, with_row_key
+from stockcover.llm.repeats import cut_ranges, flat_rows, join_found, window_hashes, with_row_key
 from stockcover.llm.suffixes import sorted_suffixes, temporary_file
 from stockcover.llm.texts import table
 from stockcover.session import ensure_checkpoint_dir
@@ -119,7 +119,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")).where("kinds > 1 or inner").select("key")
     wanted = (kinds.join(mixed, "key", "left_semi").groupBy("at.row")
               .agg(F.collect_list(F.struct("at.start", "at.end", "times", "key")).alias("parts")))
-    pieces = texts.join(wanted, "row").select("row", "text", F.explode("parts").alias("part"))
+    pieces = join_found(texts, wanted, "parts", "inner").select("row", "text", F.explode("parts").alias("part"))
     pieces = pieces.select("row", "part.start", "part.times", "part.key", F.expr(
         f"substring(text, cast(part.start + 1 as int), cast(part.end - part.start + {length - 1} as int))").alias("piece"))
     found = (pieces.repartition("key").select("row", "start", "times", "piece")
