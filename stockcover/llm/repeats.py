@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockcover.llm.texts import utf8
 
-BROADCAST_BYTES = 32 << 20  # a side measured to be smaller is sent to every executor
+BROADCAST_BYTES = 128 << 20  # what is measured to be smaller may be sent to every executor
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 

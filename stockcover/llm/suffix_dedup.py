@@ -5,6 +5,7 @@ Every window of 400 bytes has a key that its content alone decides: the smallest
 hundred bytes, and equal windows always lie in segments with the same key. Equal segments are
 counted once, where they lie; where different segments share a key, or one may repeat a window
 inside itself, they meet in a shard.
+Shards are planned to fit into memory, but all segments of a key stay together.
 A shard is sorted by external induced suffix sorting (``suffixes``), which keeps its queues on disk
 when a shard outgrows memory. Neighbours in suffix order with a common prefix of 400 bytes mark
 both windows as repeated.
@@ -26,6 +27,7 @@ from stockcover.session import ensure_checkpoint_dir
 
 LENGTH = 400
 KEY_BYTES = 32
+SHARD_BYTES = 3 << 20
 BETWEEN = b"\xff"  # never occurs in UTF-8
 
 
@@ -117,12 +119,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                                 F.min(F.struct("row", "start", "end")).alias("at")).checkpoint()
     whole = segments.join(kinds.where("times > 1").select("key", "same"), ["key", "same"], "left_semi")
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")).where("kinds > 1 or inner").select("key")
-    wanted = (kinds.join(mixed, "key", "left_semi").groupBy("at.row")
+    chosen = kinds.join(mixed, "key", "left_semi")
+    size = chosen.agg(F.sum(F.col("at.end") - F.col("at.start") + length)).first()[0] or 0
+    wanted = (chosen.groupBy("at.row")
               .agg(F.collect_list(F.struct("at.start", "at.end", "times", "key")).alias("parts")))
     pieces = join_found(texts, wanted, "parts", "inner").select("row", "text", F.explode("parts").alias("part"))
     pieces = pieces.select("row", "part.start", "part.times", "part.key", F.expr(
         f"substring(text, cast(part.start + 1 as int), cast(part.end - part.start + {length - 1} as int))").alias("piece"))
-    found = (pieces.repartition("key").select("row", "start", "times", "piece")
+    found = (pieces.repartition(size // SHARD_BYTES + 1, "key").select("row", "start", "times", "piece")
              .mapInArrow(_repeated_starts(length), "row long, start long, end long"))
     return whole.select("row", "start", (F.col("end") + length - 1).alias("end")).unionByName(found)
 

@@ -140,7 +140,7 @@ def induce(text: np.ndarray, seeds: np.ndarray) -> tuple[list[int], SuffixQueue,
 def _rank_substrings(text: np.ndarray, stars: np.ndarray) -> tuple[np.ndarray, int]:
     """For each valley in text order the rank of the substring up to the next valley, and how many differ."""
     symbols, _, rising = induce(text, stars)
-    number = array(len(text), np.int64)
+    number = array(len(text), np.int32 if len(text) < 1 << 31 else np.int64)
     number[stars] = np.arange(len(stars))
     ranks, rank, last = array(len(stars), np.int64), -1, None
     ends = np.r_[stars[1:], len(text) - 1]
