@@ -70,7 +70,7 @@ def repeated_word_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                "row long, at long, anchor long").withColumn("at", F.col("at").cast("int"))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     found = anchors.join(repeated, "anchor", "left_semi").groupBy("row").agg(F.collect_set("at").alias("anchors"))
-    touched = join_found(texts, found, "anchors", "inner").select("row", "text", F.col("anchors").cast("array<long>")).checkpoint()
+    touched = join_found(texts, found, "anchors", "inner").select("row", "text", F.col("anchors").cast("array<long>"))
     windows = touched.mapInArrow(_windows(window, period), "row long, start long, h1 long, h2 long")
     twice = windows.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2").checkpoint()
     return windows.join(twice, ["h1", "h2"], "left_semi").select("row", "start", (F.col("start") + window).alias("end"))
