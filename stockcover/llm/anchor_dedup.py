@@ -2,8 +2,9 @@
 
 Sequences of 15 words are hashed only where their position modulo 21 is in a difference cover: for
 any two positions some shift below 21 takes both into the cover. Two equal windows of 35 words
-therefore share an aligned anchor. Where an anchor occurs twice, it is extended: each window of 35
-words around it is compared as a whole, by two independent 64-bit hashes.
+therefore share an aligned anchor. Where an anchor occurs twice, it is extended by all words that a
+window around it can reach. Occurrences that agree this far are repeated as a whole. Where they
+differ, one of each kind is compared window by window, by two independent 64-bit hashes.
 
 An anchor or window that occurs very often is counted before the exchange, and finding where the
 repeated ones lie is a join whose large partitions Spark can split.
@@ -44,6 +45,26 @@ def _anchors(window: int, period: int):
     return find
 
 
+def _extended(window: int, period: int):
+    """For ``mapInArrow`` over ``(row, text, anchors)``: each anchor's place and hash, the range of words
+    that windows around it can reach, and a hash of them."""
+    size = window - period + 1
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for row, text, anchors in zip(*(column.to_pylist() for column in batch.columns)):
+                words = text.split()
+                hashes = window_hashes(_word_hashes(text), size).view(np.int64)[anchors].tolist()
+                spans = ((max(0, at - period + 1), min(len(words), at + window)) for at in anchors)
+                out += [(row, at, anchor, start, end, xxhash.xxh3_64_intdigest(b" ".join(words[start:end])) - (1 << 63))
+                        for at, anchor, (start, end) in zip(anchors, hashes, spans)]
+            columns = zip(*out) if out else [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                             names=["row", "at", "anchor", "start", "end", "same"])
+    return run
+
+
 def _windows(window: int, period: int):
     """For ``mapInArrow`` over ``(row, text, anchors)``: the windows that hold a whole anchor."""
     def run(batches):
@@ -71,9 +92,17 @@ def repeated_word_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     found = anchors.join(repeated, "anchor", "left_semi").groupBy("row").agg(F.collect_set("at").alias("anchors"))
     touched = join_found(texts, found, "anchors", "inner").select("row", "text", F.col("anchors").cast("array<long>"))
-    windows = touched.mapInArrow(_windows(window, period), "row long, start long, h1 long, h2 long")
+    extended = touched.mapInArrow(_extended(window, period), "row long, at long, anchor long, start long, end long, same long")
+    kinds = (extended.groupBy("anchor", "same").agg(F.count("*").alias("times"), F.min(F.struct("row", "at")).alias("first"))
+             .checkpoint())
+    whole = extended.join(kinds.where("times > 1").select("anchor", "same"), ["anchor", "same"], "left_semi")
+    differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    chosen = kinds.join(differing, "anchor", "left_semi").groupBy("first.row").agg(F.collect_set("first.at").alias("anchors"))
+    windows = (join_found(texts, chosen, "anchors", "inner").select("row", "text", "anchors")
+               .mapInArrow(_windows(window, period), "row long, start long, h1 long, h2 long"))
     twice = windows.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2").checkpoint()
-    return windows.join(twice, ["h1", "h2"], "left_semi").select("row", "start", (F.col("start") + window).alias("end"))
+    single = windows.join(twice, ["h1", "h2"], "left_semi").select("row", "start", (F.col("start") + window).alias("end"))
+    return whole.where(F.col("end") - F.col("start") >= window).select("row", "start", "end").unionByName(single)
 
 
 def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int, int]:

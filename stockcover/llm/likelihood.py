@@ -158,9 +158,9 @@ def _trainer(numbers: dict[bytes, int], values: np.ndarray, turn: int):
     return train
 
 
-def _mean(parameters: DataFrame, *by: str) -> DataFrame:
+def _mean(parameters: DataFrame, by: str) -> DataFrame:
     vector = array_to_vector("parameters")
-    return parameters.groupBy(*by).agg(vector_to_array(Summarizer.mean(vector, F.col("weight"))).alias("parameters"),
+    return parameters.groupBy(by).agg(vector_to_array(Summarizer.mean(vector, F.col("weight"))).alias("parameters"),
                                        F.sum("weight").alias("weight"))
 
 
@@ -186,8 +186,8 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[dict[bytes, int], np.n
     values = start_values(counts)
     for turn in range(rounds):
         trained = texts.mapInArrow(_trainer(numbers, values, turn), "part int, weight double, parameters array<double>")
-        mean = _mean(_mean(trained, "part")).first()
-        if mean.weight:
+        mean = _mean(_mean(trained, "part").withColumn("part", F.lit(0)), "part").first()
+        if mean:  # None without any word
             values = np.array(mean.parameters, np.float32)
     return numbers, values
 
