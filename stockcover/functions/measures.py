@@ -19,7 +19,7 @@ MISSING_TOKENS = (
 # A plain decimal number: optional sign, digits with an optional point (or a point and digits),
 # optional exponent. Thousands separators, currency signs, units and type suffixes do not match.
 # The quantifiers are possessive: the pattern never needs to backtrack, so this only saves time.
-PLAIN_NUMBER = r"^[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?$"
+PLAIN_NUMBER = r"^[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # The sales period length a coverage run accepts, in days.
 MIN_DAYS, MAX_DAYS, DEFAULT_DAYS = 1, 365, 27

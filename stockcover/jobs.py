@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
-from stockcover.operators.validation import require_columns
+from stockcover.operators.validation import require_columns, validate_days
 from stockcover.plans import approximate, audits, catalogue, rollups, trends
 from stockcover.plans import coverage as cov
 from stockcover.sinks import reports
@@ -40,6 +40,14 @@ def _inventory_report(spark: SparkSession, data_dir: str, days: int) -> DataFram
     return cov.inventory_coverage_report(inventory, sold, master, days)
 
 
+def _valid_lines(spark: SparkSession, data_dir: str, days: int, columns=LINE_COLUMNS) -> DataFrame:
+    """Valid sales lines without any lookup, for figures that need none."""
+    validate_days(days)
+    sales = read_table(spark, data_dir, SALES)
+    require_columns({SALES: sales})
+    return cov.valid_sales_lines(sales.select(*[c for c in columns if c in sales.columns]))
+
+
 def sales_coverage_analysis(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per valid sales line: master details, run rate, first-listing stock and coverage."""
     return _analysis(spark, data_dir, days)[0]
@@ -160,14 +168,14 @@ def category_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEF
 def brand_manager_exceptions(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                              min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Work list per brand manager."""
-    analysis, _, master, inventory = _analysis(spark, data_dir, days, LINE_COLUMNS)
-    report = cov.inventory_coverage_report(inventory, analysis, master, days)
+    analysis = _analysis(spark, data_dir, days, LINE_COLUMNS)[0]
+    report = _inventory_report(spark, data_dir, days)
     return rollups.brand_manager_exceptions(analysis, report, min_doc)
 
 
 def location_run_rate(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Run rate of each product at each fulfilment location."""
-    return rollups.location_run_rate(_analysis(spark, data_dir, days, (*LINE_COLUMNS, "location_id"))[0], days)
+    return rollups.location_run_rate(_valid_lines(spark, data_dir, days, (*LINE_COLUMNS, "location_id")), days)
 
 
 def stock_value_by_band(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -192,7 +200,7 @@ def band_counts_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT
 
 def top_products_by_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
     """The best-selling products by valid units."""
-    return rollups.top_products_by_units(_analysis(spark, data_dir, days, LINE_COLUMNS)[0], k)
+    return rollups.top_products_by_units(_valid_lines(spark, data_dir, days), k)
 
 
 def top_overstock_value(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
@@ -327,7 +335,7 @@ def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT
 
 def approx_top_sellers(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Products holding at least 1% of valid units."""
-    return approximate.approx_top_sellers(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
+    return approximate.approx_top_sellers(_valid_lines(spark, data_dir, days))
 
 
 # --- writers ----------------------------------------------------------------------------------

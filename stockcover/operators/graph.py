@@ -38,7 +38,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres_as_leaves.isEmpty() and multi.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, ``component`` being the smallest node it reaches.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``u`` and ``v`` of the same type.
@@ -46,12 +46,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ensure_checkpoint_dir(nodes.sparkSession)
     current = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull()
                                             & (F.col("u") != F.col("v"))).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     star = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     out = nodes.select("node").distinct().join(star, "node", "left")
     return out.select("node", F.coalesce("component", "node").alias("component"))

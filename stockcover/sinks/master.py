@@ -24,7 +24,9 @@ MASTER_TABLE_COLUMNS = ("fns", "master_row_no", "brand", "brand_manager", "vendo
 def _entries(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

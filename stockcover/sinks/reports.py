@@ -28,8 +28,13 @@ def default_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def _short(name: str) -> str:
-    return name.split(".")[-1]
+def _table(name: str, database: str | None) -> str | None:
+    """The catalog name of a report: a database in ``name`` goes before ``database``; None without either."""
+    return name if "." in name else f"{database}.{name}" if database else None
+
+
+def _path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name.replace('.', '/')}"
 
 
 def write_report(df: DataFrame, root: str, name: str, database: str | None = None,
@@ -39,11 +44,13 @@ def write_report(df: DataFrame, root: str, name: str, database: str | None = Non
     With ``database``, the dataset is also (re)registered as the external table
     ``database.name``, so catalog readers see the new rows and schema.
     """
-    path = f"{root.rstrip('/')}/{_short(name)}"
+    path, table = _path(root, name), _table(name, database)
     writer = df.write.mode("overwrite").format(fmt).option("path", path)
-    if database:
-        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        writer.saveAsTable(f"{database}.{_short(name)}")
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    if table:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]}")
+        writer.saveAsTable(table)
     else:
         writer.save()
     return path
@@ -63,7 +70,7 @@ def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet"
     written = {}
     for name, df in reports.items():
         if name in skip_empty and df.isEmpty():
-            withdraw_report(df.sparkSession, df.schema, root, name, database)
+            withdraw_report(df.sparkSession, df.schema, root, name, database, fmt)
             written[name] = False
         else:
             write_report(df, root, name, database, fmt)
@@ -71,16 +78,18 @@ def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet"
     return written
 
 
-def withdraw_report(spark: SparkSession, schema, root: str, name: str, database: str | None = None) -> None:
+def withdraw_report(spark: SparkSession, schema, root: str, name: str, database: str | None = None,
+                    fmt: str = "parquet") -> None:
     """Leaves no rows of an earlier run under ``name``: the catalog entry is dropped and the
     dataset is overwritten by an empty one of the report's schema."""
-    if database:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{_short(name)}")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{_short(name)}")
+    if table := _table(name, database):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    writer = spark.createDataFrame([], schema).write.mode("overwrite").format(fmt)
+    (writer.option("header", True) if fmt == "csv" else writer).save(_path(root, name))
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{_short(name)}")
+    return spark.read.parquet(_path(root, name))
 
 
 def _shape_rows(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
@@ -153,7 +162,7 @@ def refresh_report_tables(sales: DataFrame, master: DataFrame, inventory: DataFr
         exceptions.unpersist()
     parts = []
     for name in (out_of_stock_table, overstock_table):
-        table = spark.table(f"{database}.{_short(name)}")
+        table = spark.table(_table(name, database))
         parts.append(table.agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", F.lit(len(table.columns)).cast("long").alias("columns")))
     return parts[0].unionByName(parts[1])

@@ -7,7 +7,6 @@ trimmed of spaces on read; every measure stays text until a report parses it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stockcover.operators.validation import trim_column_names
 
@@ -21,25 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Schemas already read, per Spark application and table path. Reading a Parquet schema runs a
-# small Spark job over the file footers; export folders are written once and then only read,
-# so later reads of the same path reuse the schema and start planning at once.
-_SCHEMAS: dict[tuple[str, str], StructType] = {}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, reuse_schema: bool = True) -> DataFrame:
-    """One export table of ``data_dir``, headers trimmed.
-
-    With ``reuse_schema`` the schema read the first time is reused for the same path in the
-    same application; pass False when files at a path are replaced by files of another layout.
-    """
-    path = table_path(data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    schema = _SCHEMAS.get(key) if reuse_schema else None
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    if reuse_schema and schema is None:
-        _SCHEMAS[key] = df.schema
-    return trim_column_names(df)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One export table of ``data_dir`` as it is now, headers trimmed."""
+    return trim_column_names(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -106,3 +106,12 @@ def test_missing_tokens(spark):
     df = spark.createDataFrame([("NA",), ("",), ("n/a",), ("N.A.",), (" NA",), (None,)], "v string")
     got = [r.r for r in df.select(null_if_missing_token("v").alias("r")).collect()]
     assert got == [None, None, None, "N.A.", " NA", None]
+
+
+def test_a_line_break_after_a_number_makes_it_text(spark):
+    from pyspark.sql import functions as F
+
+    from stockcover.functions.measures import parse_number
+
+    rows = spark.createDataFrame([("12\n",), ("12\r\n",), (" 12 ",)], "v string").select(parse_number(F.col("v")).alias("n"))
+    assert [row.n for row in rows.collect()] == [None, None, 12.0]

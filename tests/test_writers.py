@@ -81,4 +81,12 @@ def test_write_reports_in_csv_and_skip_empty(spark, scratch):
     empty = rows.where("row_no > 5")
     got = write_reports({"kept": rows, "zero_sales_report": empty}, scratch, fmt="csv")
     assert got == {"kept": True, "zero_sales_report": False}
-    assert spark.read.option("header", False).csv(f"{scratch}/kept").count() == 1
+    assert [tuple(r) for r in spark.read.option("header", True).csv(f"{scratch}/kept").select("row_no", "v").collect()] == [("1", "a")]
+    assert spark.read.option("header", True).csv(f"{scratch}/zero_sales_report").count() == 0
+
+
+def test_table_names_keep_their_database(spark, scratch):
+    from stockcover.sinks.reports import write_report
+
+    write_report(spark.createDataFrame([(1,)], "v int"), scratch, "pivots_test.kept", "default")
+    assert spark.table("pivots_test.kept").count() == 1 and not spark.catalog.tableExists("default.kept")
