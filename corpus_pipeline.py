@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockcover.llm import decontaminate, pieces, quality, simhash, suffix_dedup
 from stockcover.llm.texts import table
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _keep(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _decode(texts):
     return texts.map(lambda text: None if text is None else bytes(text).decode("utf-8", "ignore"))
 
