@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from stockcover.llm.texts import utf8
 
@@ -84,23 +85,36 @@ def join_found(docs: DataFrame, found: DataFrame, lists: str, how: str) -> DataF
     """
     found = found.withColumnRenamed("row", "of_row").checkpoint()
     rows, elements = found.agg(F.count("*"), F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()
-    if 64 * rows + 48 * elements <= BROADCAST_BYTES:
+    kind = found.schema[lists].dataType.elementType
+    width = 16 + 8 * len(kind) if isinstance(kind, StructType) else 8
+    if 64 * rows + width * elements <= BROADCAST_BYTES:
         found = F.broadcast(found)
     return docs.join(found, F.col("row") == F.col("of_row"), how).drop("of_row")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _packed(ranges: pd.Series) -> pd.Series:
+    """Ranges packed into ``start << 32 | end``, merged."""
+    return ranges.map(lambda packed: [a << 32 | b for a, b in merged(unpacked(packed))])
+
+
+def unpacked(ranges: Iterable[int]) -> list[tuple[int, int]]:
+    return [(int(r) >> 32, int(r) & 0xFFFFFFFF) for r in ranges]
+
+
 def cut_ranges(docs: DataFrame, ranges: DataFrame, cut: Callable[[bytes, list[tuple[int, int]]], tuple],
                schema: str) -> DataFrame:
     """``document`` and the struct ``result`` that ``cut(text, ranges)`` gives for each row.
 
     ``docs`` comes from ``with_row_key``; ``ranges`` has ``row, start, end``.
     """
-    by_row = ranges.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    packed = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end"))
+    by_row = ranges.groupBy("row").agg(F.collect_set(packed).alias("ranges")).select("row", _packed("ranges").alias("ranges"))
     names = [part.split()[0] for part in schema.split(", ")]
 
     @F.pandas_udf(schema)
     def apply(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [cut(text, merged((r["start"], r["end"]) for r in spans) if spans is not None else [])
+        rows = [cut(text, unpacked(spans) if spans is not None else [])
                 for text, spans in zip(texts, found)]
         return pd.DataFrame(rows, columns=names)
 
