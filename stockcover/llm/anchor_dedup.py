@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcover.llm.repeats import cut_ranges, flat_rows, join_found, window_hashes, with_row_key
+from stockcover.llm.repeats import cut_ranges, flat_rows, join_found, span_hashes, window_hashes, with_row_key
 from stockcover.llm.texts import table
 from stockcover.session import ensure_checkpoint_dir
 
@@ -52,15 +52,13 @@ def _extended(window: int, period: int):
 
     def run(batches):
         for batch in batches:
-            out = []
-            for row, text, anchors in zip(*(column.to_pylist() for column in batch.columns)):
-                words = text.split()
-                hashes = window_hashes(_word_hashes(text), size).view(np.int64)[anchors].tolist()
-                spans = ((max(0, at - period + 1), min(len(words), at + window)) for at in anchors)
-                out += [(row, at, anchor, start, end, xxhash.xxh3_64_intdigest(b" ".join(words[start:end])) - (1 << 63))
-                        for at, anchor, (start, end) in zip(anchors, hashes, spans)]
-            columns = zip(*out) if out else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+            out = [[np.empty(0, np.int64)] * 6]
+            for row, text, anchors in zip(*batch.columns):
+                words, at = _word_hashes(text.as_py()), np.asarray(anchors.values)
+                start, end = np.maximum(0, at - period + 1), np.minimum(len(words), at + window)
+                out.append([np.full(len(at), row.as_py()), at, window_hashes(words, size)[at].view(np.int64), start, end,
+                            span_hashes(words, start, end).view(np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                              names=["row", "at", "anchor", "start", "end", "same"])
     return run
 

@@ -33,10 +33,16 @@ def _power_tables(multiplier: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def window_hashes(values: np.ndarray, window: int, multiplier: int = _MULTIPLIER) -> np.ndarray:
     """A hash of each run of ``window`` values; ``values`` holds at least so many."""
+    return span_hashes(values, np.s_[:-window], np.s_[window:], multiplier)
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice,
+                multiplier: int = _MULTIPLIER) -> np.ndarray:
+    """A hash of the values between each start and its end."""
     powers, inverse = _power_tables(multiplier, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:len(values)], out=sums[1:])
-    out = (sums[window:] - sums[:-window]) * inverse[:len(values) - window + 1]
+    out = (sums[ends] - sums[starts]) * inverse[:len(sums)][starts]
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
     out ^= out >> np.uint64(32)
