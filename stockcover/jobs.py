@@ -48,6 +48,11 @@ def _valid_lines(spark: SparkSession, data_dir: str, days: int, columns=LINE_COL
     return cov.valid_sales_lines(sales.select(*[c for c in columns if c in sales.columns]))
 
 
+def _grouped(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    """The sales coverage by product and units, for summaries; ``lines`` counts the sales lines."""
+    return cov.grouped_coverage(*read_exports(spark, data_dir), days)
+
+
 def sales_coverage_analysis(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per valid sales line: master details, run rate, first-listing stock and coverage."""
     return _analysis(spark, data_dir, days)[0]
@@ -86,18 +91,18 @@ def zero_sales_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DA
 
 def out_of_stock_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Brand and product summary of the out-of-stock lines (the data behind its chart)."""
-    return cov.exception_summary(cov.out_of_stock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0]))
+    return cov.exception_summary(cov.out_of_stock_rows(_grouped(spark, data_dir, days)), "lines")
 
 
 def overstock_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                       min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Brand and product summary of the overstock lines."""
-    return cov.exception_summary(cov.overstock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0], min_doc))
+    return cov.exception_summary(cov.overstock_rows(_grouped(spark, data_dir, days), min_doc), "lines")
 
 
 def brand_only_summary(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Per-brand summary of the out-of-stock lines, labelled by brand alone."""
-    return cov.brand_only_summary(cov.out_of_stock_rows(_analysis(spark, data_dir, days, LINE_COLUMNS)[0]))
+    return cov.brand_only_summary(cov.out_of_stock_rows(_grouped(spark, data_dir, days)), "lines")
 
 
 def headline_metrics(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -108,7 +113,7 @@ def headline_metrics(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAY
 
 def stock_bucket_counts(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Valid sales lines in six coverage buckets."""
-    return cov.stock_bucket_counts(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
+    return cov.stock_bucket_counts(_grouped(spark, data_dir, days), "lines")
 
 
 def coverage_band_rows(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -168,9 +173,8 @@ def category_coverage_rollup(spark: SparkSession, data_dir: str, days: int = DEF
 def brand_manager_exceptions(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS,
                              min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """Work list per brand manager."""
-    analysis = _analysis(spark, data_dir, days, LINE_COLUMNS)[0]
     report = _inventory_report(spark, data_dir, days)
-    return rollups.brand_manager_exceptions(analysis, report, min_doc)
+    return rollups.brand_manager_exceptions(_grouped(spark, data_dir, days), report, min_doc, "lines")
 
 
 def location_run_rate(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -195,7 +199,7 @@ def reorder_candidates(spark: SparkSession, data_dir: str, days: int = DEFAULT_D
 
 def band_counts_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Stock-bucket counts of valid sales lines per brand."""
-    return rollups.band_counts_by_brand(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
+    return rollups.band_counts_by_brand(_grouped(spark, data_dir, days), "lines")
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, k: int = 100) -> DataFrame:
@@ -325,7 +329,7 @@ def linked_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Approximate distinct products sold per brand."""
-    return approximate.approx_distinct_products_by_brand(_analysis(spark, data_dir, days, LINE_COLUMNS)[0])
+    return approximate.approx_distinct_products_by_brand(_grouped(spark, data_dir, days))
 
 
 def approx_doc_quantiles(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -134,6 +134,29 @@ def sales_coverage_analysis(sales: DataFrame, master: DataFrame, inventory: Data
     return arrange(out, SALES_COVERAGE_LEADING)
 
 
+def grouped_coverage(sales: DataFrame, master: DataFrame, inventory: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The sales coverage with one row for all valid lines of equal product and units; ``lines``
+    counts them.
+
+    DRR and DOC depend on nothing else of a line, so summaries that need no single line join this
+    small table to the lookup instead of the whole feed.
+    """
+    validate_days(days)
+    require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
+    narrow = sales.select(*[c for c in (ROW_ORDER, "product_id", "units", "amount") if c in sales.columns])
+    groups = valid_sales_lines(narrow).groupBy("product_id", "units").agg(F.count("*").alias("lines"))
+    return with_coverage(groups, product_lookup(master, inventory), days)
+
+
+def count_lines(condition: Column, lines: str | None = None) -> Column:
+    """Aggregate: lines that meet the condition, where column ``lines`` says how many a row stands for."""
+    return F.coalesce(F.sum(F.when(condition, F.col(lines))), F.lit(0)) if lines else F.count_if(condition)
+
+
+def _sum_over_lines(c: str, lines: str | None) -> Column:
+    return sum_of_rounded(F.col(c) * F.col(lines) if lines else c).alias(c)
+
+
 def out_of_stock_rows(analysis: DataFrame) -> DataFrame:
     """Sales coverage lines whose stock is zero or unknown (unknown is written as 0), unordered.
 
@@ -176,38 +199,38 @@ def unique_product_report(analysis: DataFrame) -> DataFrame:
     return grouped.select(*cols).orderBy("product_id")
 
 
-def exception_summary(report: DataFrame) -> DataFrame:
+def exception_summary(report: DataFrame, lines: str | None = None) -> DataFrame:
     """Brand and product summary of an exception report: label, summed DOC and DRR per group.
 
     Null brand or product is a group of its own and is written ``nan`` in the label. Without a
-    product column it summarises by brand alone; without a brand column it is empty.
+    product column it summarises by brand alone; without a brand column it is empty. ``lines``
+    names the column that counts the lines of a row of ``grouped_coverage``.
     """
     if "brand" not in report.columns:
         return report.sparkSession.createDataFrame([], "label string, doc double, drr double")
     if "product_id" not in report.columns:
-        return brand_only_summary(report)
-    grouped = report.groupBy("brand", "product_id").agg(sum_of_rounded("doc").alias("doc"),
-                                                        sum_of_rounded("drr").alias("drr"))
+        return brand_only_summary(report, lines)
+    grouped = report.groupBy("brand", "product_id").agg(_sum_over_lines("doc", lines), _sum_over_lines("drr", lines))
     out = grouped.select("brand", "product_id", summary_label("brand", "product_id").alias("label"), "doc", "drr")
     return out.orderBy(F.col("brand").asc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
-def brand_only_summary(report: DataFrame) -> DataFrame:
+def brand_only_summary(report: DataFrame, lines: str | None = None) -> DataFrame:
     """Per-brand summary of an exception report, labelled by the brand alone (``nan`` if null)."""
-    grouped = report.groupBy("brand").agg(sum_of_rounded("doc").alias("doc"), sum_of_rounded("drr").alias("drr"))
+    grouped = report.groupBy("brand").agg(_sum_over_lines("doc", lines), _sum_over_lines("drr", lines))
     out = grouped.select("brand", summary_label("brand").alias("label"), "doc", "drr")
     return out.orderBy(F.col("brand").asc_nulls_last())
 
 
-def bucket_count_columns(doc: str = "doc") -> list[Column]:
-    """Aggregates counting rows in each stock bucket; empty buckets count 0."""
-    return [F.count_if(in_bucket(doc, lo, hi)).alias(name) for name, lo, hi in STOCK_BUCKETS]
+def bucket_count_columns(doc: str = "doc", lines: str | None = None) -> list[Column]:
+    """Aggregates counting lines in each stock bucket; empty buckets count 0."""
+    return [count_lines(in_bucket(doc, lo, hi), lines).alias(name) for name, lo, hi in STOCK_BUCKETS]
 
 
-def stock_bucket_counts(analysis: DataFrame) -> DataFrame:
+def stock_bucket_counts(analysis: DataFrame, lines: str | None = None) -> DataFrame:
     """One row: sales coverage lines per stock bucket, critical (below 7, negative included)
     to excess (60 and above). The counts add up to the line count."""
-    return analysis.agg(*bucket_count_columns())
+    return analysis.agg(*bucket_count_columns(lines=lines))
 
 
 def coverage_band_rows(analysis: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from stockcover.operators.ordering import ROW_ORDER
 from stockcover.operators.validation import require_columns, validate_days
 from stockcover.plans.coverage import (
     bucket_count_columns,
+    count_lines,
     valid_sales_lines,
     with_coverage,
 )
@@ -113,12 +114,12 @@ def category_coverage_rollup(inventory_report: DataFrame, master: DataFrame, day
 
 
 def brand_manager_exceptions(analysis: DataFrame, inventory_report: DataFrame,
-                             min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
+                             min_doc: float = DEFAULT_MIN_DOC, lines: str | None = None) -> DataFrame:
     """Work list per brand manager: out-of-stock and overstock lines, unsold listings and the
     value of unsold stock. A manager appears when any of the three is non-zero."""
     sales_side = analysis.groupBy("brand_manager").agg(
-        F.count_if(_out_of_stock()).alias("out_of_stock_lines"),
-        F.count_if(F.col("doc") >= F.lit(float(min_doc))).alias("overstock_lines"),
+        count_lines(_out_of_stock(), lines).alias("out_of_stock_lines"),
+        count_lines(F.col("doc") >= F.lit(float(min_doc)), lines).alias("overstock_lines"),
         F.lit(0).cast("long").alias("zero_sales_listings"), F.lit(0.0).alias("dead_stock_value"),
     )
     zero = inventory_report.where(F.col("sales_qty") == 0)
@@ -163,9 +164,9 @@ def reorder_candidates(inventory_report: DataFrame, horizon_days: float = 15.0)
     return rows.select(ROW_ORDER, "product_id", "brand", "stock", "drr", "doc", band.alias("band"))
 
 
-def band_counts_by_brand(analysis: DataFrame) -> DataFrame:
+def band_counts_by_brand(analysis: DataFrame, lines: str | None = None) -> DataFrame:
     """Stock-bucket counts of the sales coverage lines per brand."""
-    return analysis.groupBy("brand").agg(*bucket_count_columns())
+    return analysis.groupBy("brand").agg(*bucket_count_columns(lines=lines))
 
 
 def _ranked(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
