@@ -47,11 +47,13 @@ class Pieces:
                 or len(self.bytes) != 256 or len(self.ids) + 256 + 3 != len(self.pieces)
                 or any(SPACE in p.lstrip(SPACE) for p in self.ids)):
             raise ValueError("needs a model with byte fallback, no normalisation and no piece across words")
-        self.values = {i: value for value, i in self.bytes.items()}
+        self.surfaces = [piece.replace(SPACE, " ").encode() for piece in self.pieces]
+        for value, i in self.bytes.items():
+            self.surfaces[i] = bytes([value])
         self.letters = {c for piece in self.ids for c in piece if c in self.ids}
         self.matches = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.matches.add_word(piece, len(piece))
+        for piece, score in self.scores.items():
+            self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.fits = lru_cache(1 << 20)(self._fits)
         self.encoded = lru_cache(REMEMBERED)(self._encoded)
@@ -77,8 +79,8 @@ class Pieces:
     def _split(self, run: str) -> list[str]:
         """The pieces of a run of known characters."""
         longest = [0] * len(run)
-        for end, size in self.matches.iter(run):
-            longest[end - size + 1] = max(size, longest[end - size + 1])
+        for end, (size, _) in self.matches.iter(run):
+            longest[end - size + 1] = size  # a later end is a longer match
         failed, out, at, size = bytearray(len(run) + 1), [], 0, longest[0]
         while at < len(run):
             before = out[-1] if out else ""
@@ -96,6 +98,8 @@ class Pieces:
         return out
 
     def encode_run(self, run: str) -> list[int]:
+        if self.letters.issuperset(run):
+            return [self.ids[p] for p in self._split(run)]
         out: list[int] = []
         for known, part in groupby(run, self.letters.__contains__):
             part = "".join(part)
@@ -107,8 +111,7 @@ class Pieces:
 
     def surface(self, ids: list[int]) -> bytes:
         """The text of pieces inside a sequence."""
-        return b"".join(bytes([self.values[i]]) if i in self.values else self.pieces[i].replace(SPACE, " ").encode()
-                        for i in ids)
+        return b"".join(map(self.surfaces.__getitem__, ids))
 
     def decode(self, ids: list[int]) -> str:
         return self.surface(ids).decode("utf-8", "replace").removeprefix(" ")
@@ -126,11 +129,10 @@ class Pieces:
             if not known:
                 total += len(part.encode())
                 continue
-            best: list[tuple[float, int]] = [(0.0, 0)] + [(float("-inf"), 0)] * len(part)
-            pieces = [0] * (len(part) + 1)
-            for end, size in self.matches.iter(part):
+            best, pieces = [0.0] + [float("-inf")] * len(part), [0] * (len(part) + 1)
+            for end, (size, score) in self.matches.iter(part):  # of one end's matches the longest comes first
                 start = end + 1 - size
-                found = (best[start][0] + self.scores[part[start:end + 1]], size)
+                found = best[start] + score
                 if found > best[end + 1]:
                     best[end + 1], pieces[end + 1] = found, pieces[start] + 1
             total += pieces[-1]
