@@ -2,7 +2,7 @@
 
 Both read the vocabulary of a SentencePiece model file. Spaces become ``▁`` and no piece holds one
 after another character, so a text falls apart into short runs that are encoded on their own;
-each worker remembers the latest runs.
+each task remembers the latest runs.
 
 *Encoding* is exact BPE by backtracking: an Aho-Corasick automaton gives the longest piece at each
 position; a piece may follow another if merging their joined text yields just those two; where
@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from stockcover.llm.texts import map_texts, table, utf8
 
 SPACE = "▁"
-REMEMBERED = 400_000  # runs a worker remembers
+REMEMBERED = 400_000  # runs a task remembers
 RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NORMAL, BYTE = 1, 6  # types of pieces in a model file
 
@@ -59,6 +59,10 @@ class Pieces:
         self.encoded = lru_cache(REMEMBERED)(self._encoded)
         self.count_run = lru_cache(REMEMBERED)(self._count_run)
 
+    def forget(self) -> None:
+        for remembered in (self.fits, self.encoded, self.count_run):
+            remembered.cache_clear()
+
     def runs(self, text: str) -> list[str]:
         return RUN.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
@@ -144,7 +148,7 @@ class Pieces:
 
 @lru_cache(1)
 def load(model: bytes) -> Pieces:
-    """One vocabulary per worker process, with what it remembers."""
+    """One vocabulary per worker process."""
     return Pieces(model)
 
 
@@ -163,7 +167,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         pieces = load(model)
         ids = pieces.encode(text.decode())
         return ids, pieces.decode(ids)
-    return map_texts(docs.select("doc_id", utf8().alias("text")), encode, "ids array<int>, decoded string")
+    return map_texts(docs.select("doc_id", utf8().alias("text")), encode, "ids array<int>, decoded string",
+                     lambda: load(model).forget())
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
@@ -175,13 +180,13 @@ def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
         return (sum(run[0] for run in runs), hashlib.sha256(b",".join(run[1] for run in runs)).hexdigest(),
                 hashlib.sha256(b"".join(run[2] for run in runs).removeprefix(b" ")).hexdigest())
     return map_texts(docs.select("doc_id", utf8().alias("text")), digest,
-                     "n_tokens long, ids_sha256 string, decoded_sha256 string")
+                     "n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: load(model).forget())
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """Per document row: ``doc_id, n_tokens`` on the best unigram path; null and empty texts have 0."""
     return map_texts(docs.select("doc_id", utf8().alias("text")), lambda text: (load(model).count(text.decode()),),
-                     "n_tokens long")
+                     "n_tokens long", lambda: load(model).forget())
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

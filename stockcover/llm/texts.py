@@ -19,11 +19,13 @@ def utf8(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def map_texts(rows: DataFrame, fn: Callable[[bytes], tuple], schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, fn: Callable[[bytes], tuple], schema: str,
+              after: Callable[[], None] = lambda: None) -> DataFrame:
     """``fn(text)`` for each row of ``(keys..., text)``: the keys as they are, then its values.
 
     ``rows`` ends with the binary column ``text``; ``schema`` names and types the values.
     The work is one pass over the rows without an exchange, a batch of rows in memory at a time.
+    ``after`` runs at the end of each task, to free what ``fn`` keeps in a worker that lives on.
     """
     keys = StructType(rows.schema.fields[:-1])
     out = StructType(keys.fields + _parse_datatype_string(schema).fields)
@@ -38,5 +40,6 @@ def map_texts(rows: DataFrame, fn: Callable[[bytes], tuple], schema: str) -> Dat
             columns = list(zip(*values)) if values else [()] * len(types)
             arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=names)
+        after()
 
     return rows.mapInArrow(run, out)
