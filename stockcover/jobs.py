@@ -71,7 +71,7 @@ def overstock_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAY
 
 def unique_product_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """One row per sold product with six summed measures."""
-    return cov.unique_product_report(_analysis(spark, data_dir, days, (*LINE_COLUMNS, "sku_id"))[0])
+    return cov.unique_products(*read_exports(spark, data_dir), days)
 
 
 def clean_inventory_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +249,7 @@ def master_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_sales_products(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Sold products missing from the master, the listings or both."""
-    analysis, _, _, inventory = _analysis(spark, data_dir, days, LINE_COLUMNS)
-    return audits.unmatched_sales_products(analysis, inventory)
+    return audits.unmatched_sales_products(_grouped(spark, data_dir, days), read_table(spark, data_dir, INVENTORY))
 
 
 def measure_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

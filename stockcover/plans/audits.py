@@ -51,15 +51,15 @@ def master_conflict_audit(master: DataFrame) -> DataFrame:
     return grouped.where(F.col("entries") >= 2)
 
 
-def unmatched_sales_products(analysis: DataFrame, inventory: DataFrame) -> DataFrame:
+def unmatched_sales_products(groups: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sold products missing from the master, the listings or both, with their valid volume.
 
-    The sales coverage already carries the master match (``fns`` is set exactly when the
-    product id has a master row), so only the listing side needs a join, against the distinct
-    product ids of the cleaned listings.
+    ``groups`` is the coverage grouped by product and units. It already carries the master match
+    (``fns`` is set exactly when the product id has a master row), so only the listing side needs
+    a join, against the distinct product ids of the cleaned listings.
     """
-    sold = analysis.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count("*").alias("lines"), F.sum("units").alias("units"),
+    sold = groups.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("lines").alias("lines"), F.sum(F.col("units") * F.col("lines")).alias("units"),
         F.max(F.col("fns").isNotNull()).alias("in_master"),
     )
     listed = (clean_listings(inventory).where(F.col("product_id").isNotNull())

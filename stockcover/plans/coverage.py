@@ -15,6 +15,8 @@ collected to the driver; single-row results are single-group aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,17 +136,19 @@ def sales_coverage_analysis(sales: DataFrame, master: DataFrame, inventory: Data
     return arrange(out, SALES_COVERAGE_LEADING)
 
 
-def grouped_coverage(sales: DataFrame, master: DataFrame, inventory: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+def grouped_coverage(sales: DataFrame, master: DataFrame, inventory: DataFrame, days: int = DEFAULT_DAYS,
+                     columns: Sequence[str] = (), aggregates: Sequence[Column] = ()) -> DataFrame:
     """The sales coverage with one row for all valid lines of equal product and units; ``lines``
     counts them.
 
     DRR and DOC depend on nothing else of a line, so summaries that need no single line join this
-    small table to the lookup instead of the whole feed.
+    small table to the lookup instead of the whole feed. ``aggregates`` over the lines' measures
+    and further ``columns`` are added to each row.
     """
     validate_days(days)
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
-    narrow = sales.select(*[c for c in (ROW_ORDER, "product_id", "units", "amount") if c in sales.columns])
-    groups = valid_sales_lines(narrow).groupBy("product_id", "units").agg(F.count("*").alias("lines"))
+    narrow = sales.select(*[c for c in (ROW_ORDER, "product_id", "units", "amount", *columns) if c in sales.columns])
+    groups = valid_sales_lines(narrow).groupBy("product_id", "units").agg(F.count("*").alias("lines"), *aggregates)
     return with_coverage(groups, product_lookup(master, inventory), days)
 
 
@@ -153,6 +157,11 @@ def count_lines(condition: Column, lines: str | None = None) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(lines))), F.lit(0)) if lines else F.count_if(condition)
 
 
+def mean_over_lines(c: Column, lines: str) -> Column:
+    """Aggregate: the mean of a two-place value over all lines where it isn't null; null without any."""
+    return sum_of_rounded(c * F.col(lines)) / F.sum(F.when(c.isNotNull(), F.col(lines)))
+
+
 def _sum_over_lines(c: str, lines: str | None) -> Column:
     return sum_of_rounded(F.col(c) * F.col(lines) if lines else c).alias(c)
 
@@ -180,17 +189,34 @@ def overstock_report(analysis: DataFrame, min_doc: float = DEFAULT_MIN_DOC) -> D
     return overstock_rows(analysis, min_doc).orderBy(F.col("doc").desc_nulls_last(), F.col(ROW_ORDER))
 
 
-def unique_product_report(analysis: DataFrame) -> DataFrame:
+def unique_products(sales: DataFrame, master: DataFrame, inventory: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The unique product report straight from the exports, without the coverage of single lines.
+
+    Of the text columns only the SKU differs between lines of a product, so each group of lines
+    keeps its first SKU and that line's number.
+    """
+    aggregates = [F.sum("amount").alias("amount")] if "amount" in sales.columns else []
+    if "sku_id" in sales.columns:
+        with_sku = F.min(F.when(F.col("sku_id").isNotNull(), F.col(ROW_ORDER)))
+        aggregates += [first_non_null("sku_id").alias("sku_id"), F.coalesce(with_sku, F.min(ROW_ORDER)).alias(ROW_ORDER)]
+    else:
+        aggregates.append(F.min(ROW_ORDER).alias(ROW_ORDER))
+    return unique_product_report(grouped_coverage(sales, master, inventory, days, ["sku_id"], aggregates), "lines")
+
+
+def unique_product_report(analysis: DataFrame, lines: str | None = None) -> DataFrame:
     """One row per non-null product id with units, amount, cost, DRR, stock and DOC summed.
 
     A product with two lines shows twice its stock and cost, by design: the listing-level
     report carries the meaningful product coverage. Text columns take the first non-null value
-    by row order. Ordered by product id.
+    by row order. Ordered by product id. ``lines`` names the column that counts the lines of a
+    row of ``grouped_coverage``, whose amount is summed already.
     """
     def total(c: str) -> Column:
-        if c in ("drr", "doc"):
-            return sum_of_rounded(zero_if_null(c))
-        return F.sum(zero_if_null(parse_number(c) if c == "cp" else F.col(c)))
+        value = zero_if_null(parse_number(c) if c == "cp" else F.col(c))
+        if lines and c != "amount":
+            value = value * F.col(lines)
+        return sum_of_rounded(value) if c in ("drr", "doc") else F.sum(value)
 
     sums = [total(c).alias(c) for c in UNIQUE_PRODUCT_SUMS if c in analysis.columns]
     firsts = [first_non_null(c).alias(c) for c in UNIQUE_PRODUCT_FIRSTS if c in analysis.columns]
@@ -247,7 +273,8 @@ def headline_metrics(sales: DataFrame, master: DataFrame, inventory: DataFrame,
 
     Raw units are summed over all lines (copies once) before the validity filters, with missing
     and negative units as 0, truncated to an integer. GMV and mean DOC are over valid lines;
-    GMV is 0 and the mean null when there are none. All four come from one aggregation.
+    GMV is 0 and the mean null when there are none. Lines of equal product and units are one row
+    before the lookup join.
     """
     validate_days(days)
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
@@ -256,15 +283,17 @@ def headline_metrics(sales: DataFrame, master: DataFrame, inventory: DataFrame,
     valid = F.col("units") > 0
     if has_amount:
         valid = valid & (F.col("amount") > 0)
-    flagged = lines.withColumn("_valid", valid)
-    covered = with_coverage(flagged, product_lookup(master, inventory), days)
+    flagged = lines.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    groups = flagged.groupBy("product_id", "units", "_valid").agg(
+        F.count("*").alias("lines"), (F.sum("amount") if has_amount else F.lit(None).cast("double")).alias("amount"))
+    covered = with_coverage(groups, product_lookup(master, inventory), days)
     gmv = (F.coalesce(F.sum(F.when(F.col("_valid"), F.col("amount"))), F.lit(0.0)) if has_amount
            else F.lit(None).cast("double"))
     return covered.agg(
-        F.count_if(F.col("_valid")).alias("total_lines"),
-        F.coalesce(F.sum("units"), F.lit(0.0)).cast("long").alias("total_units"),
+        count_lines(F.col("_valid"), "lines").alias("total_lines"),
+        F.coalesce(F.sum(F.col("units") * F.col("lines")), F.lit(0.0)).cast("long").alias("total_units"),
         gmv.alias("gmv"),
-        F.avg(F.when(F.col("_valid"), F.col("doc"))).alias("avg_doc"),
+        mean_over_lines(F.when(F.col("_valid"), F.col("doc")), "lines").alias("avg_doc"),
     )
 
 

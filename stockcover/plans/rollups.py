@@ -19,7 +19,6 @@ from stockcover.functions.measures import (
     coverage_band,
     daily_run_rate,
     days_of_coverage,
-    in_bucket,
     round2,
     sum_of_rounded,
     zero_if_null,
@@ -30,6 +29,7 @@ from stockcover.operators.validation import require_columns, validate_days
 from stockcover.plans.coverage import (
     bucket_count_columns,
     count_lines,
+    mean_over_lines,
     valid_sales_lines,
     with_coverage,
 )
@@ -54,22 +54,23 @@ def coverage_by_sales_file(sales: DataFrame, master: DataFrame, inventory: DataF
     """The sales coverage run separately per delivered sales file, each with its own period
     length, summarised per file. Files without valid lines give zero counts.
 
-    One plan serves every file: each line carries its file's day count into the run-rate
-    expression, so lines are joined to the lookup once, not once per file.
+    One plan serves every file: lines of equal file, product and units are one row, which carries
+    its file's day count into the run-rate expression and is joined to the lookup once.
     """
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
     manifest = sales_files(files).select("file_id", F.col("days").cast("int").alias("days"))
     lookup = product_lookup(master, inventory)
     narrow = sales.select(*[c for c in (ROW_ORDER, "file_id", "product_id", "units", "amount") if c in sales.columns])
-    lines = valid_sales_lines(narrow).join(manifest, "file_id")
-    covered = with_coverage(lines, lookup, F.col("days"))
+    groups = valid_sales_lines(narrow).groupBy("file_id", "product_id", "units").agg(
+        F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    covered = with_coverage(groups.join(manifest, "file_id"), lookup, F.col("days"))
     per_file = covered.groupBy("file_id").agg(
-        F.count("*").alias("lines"),
-        _sum0("units").alias("units"),
+        F.sum("lines").alias("lines"),
+        _sum0(F.col("units") * F.col("lines")).alias("units"),
         _sum0("amount").alias("gmv"),
-        F.count_if(_out_of_stock()).alias("out_of_stock"),
-        F.count_if(F.col("doc") >= F.lit(float(min_doc))).alias("overstock"),
-        F.avg("doc").alias("avg_doc"),
+        count_lines(_out_of_stock(), "lines").alias("out_of_stock"),
+        count_lines(F.col("doc") >= F.lit(float(min_doc)), "lines").alias("overstock"),
+        mean_over_lines(F.col("doc"), "lines").alias("avg_doc"),
     )
     out = manifest.join(per_file, "file_id", "left")
     return out.select(
@@ -221,25 +222,25 @@ def coverage_days_sweep(sales: DataFrame, master: DataFrame, inventory: DataFram
                         min_doc: float = DEFAULT_MIN_DOC) -> DataFrame:
     """What-if counts for several period lengths in one job.
 
-    The valid lines are deduplicated and joined to the lookup once; each line is then expanded
-    to one row per day count and all counts come from a single aggregation keyed by ``days``.
+    The valid lines are grouped by product and units and joined to the lookup once; each group is
+    then expanded to one row per day count and all counts come from one aggregation by ``days``.
     Day counts without lines still get a row of zeros.
     """
     days_values = sorted({validate_days(d) for d in days_list})
     require_columns({"sales_report": sales, "product_master": master, "inventory_export": inventory})
     lookup = product_lookup(master, inventory)
     narrow = sales.select(*[c for c in (ROW_ORDER, "product_id", "units", "amount") if c in sales.columns])
-    lines = valid_sales_lines(narrow).select("product_id", "units")
-    base = lines.join(lookup.select("_lookup_key", "stock"),
-                      F.col("product_id").eqNullSafe(F.col("_lookup_key")), "left")
-    per_days = base.select("units", "stock", F.explode(F.array(*[F.lit(d) for d in days_values])).alias("days"))
+    groups = valid_sales_lines(narrow).groupBy("product_id", "units").agg(F.count("*").alias("lines"))
+    base = groups.join(lookup.select("_lookup_key", "stock"),
+                       F.col("product_id").eqNullSafe(F.col("_lookup_key")), "left")
+    per_days = base.select("units", "stock", "lines", F.explode(F.array(*[F.lit(d) for d in days_values])).alias("days"))
     per_days = (per_days.withColumn("drr", daily_run_rate("units", F.col("days")))
                 .withColumn("doc", days_of_coverage("stock", "drr")))
     counts = per_days.groupBy("days").agg(
-        F.count("*").alias("total_lines"),
-        *[F.count_if(in_bucket("doc", lo, hi)).alias(name) for name, lo, hi in STOCK_BUCKETS],
-        F.count_if(_out_of_stock()).alias("out_of_stock"),
-        F.count_if(F.col("doc") >= F.lit(float(min_doc))).alias("overstock"),
+        F.sum("lines").alias("total_lines"),
+        *bucket_count_columns(lines="lines"),
+        count_lines(_out_of_stock(), "lines").alias("out_of_stock"),
+        count_lines(F.col("doc") >= F.lit(float(min_doc)), "lines").alias("overstock"),
     )
     wanted = sales.sparkSession.range(1).select(F.explode(F.array(*[F.lit(d) for d in days_values])).alias("days"))
     out = wanted.join(counts, "days", "left")
