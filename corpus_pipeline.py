@@ -59,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token counts and digests of the remaining texts."""
-    return pieces.encoding_digests(docs, pieces.model_file())
+    return pieces.encoding_digests(docs, pieces.model_file(), forget=True)
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 Both read the vocabulary of a SentencePiece model file. Spaces become ``▁`` and no piece holds one
 after another character, so a text falls apart into short runs that are encoded on their own;
-each task remembers the latest runs.
+each worker remembers the latest runs.
 
 *Encoding* is exact BPE by backtracking: an Aho-Corasick automaton gives the longest piece at each
 position; a piece may follow another if merging their joined text yields just those two; where
@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from stockcover.llm.texts import map_texts, table, utf8
 
 SPACE = "▁"
-REMEMBERED = 400_000  # runs a task remembers
+REMEMBERED = 400_000  # runs a worker remembers
 RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NORMAL, BYTE = 1, 6  # types of pieces in a model file
 
@@ -171,16 +171,20 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                      lambda: load(model).forget())
 
 
-def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
+def encoding_digests(docs: DataFrame, model: bytes, forget: bool = False) -> DataFrame:
     """Per document row: ``doc_id, n_tokens`` and SHA-256 digests of its ids, joined by commas, and
-    of the text that they decode to: enough to compare encodings without storing them."""
+    of the text that they decode to: enough to compare encodings without storing them.
+
+    Workers remember encoded runs for their next task, which is faster. With ``forget`` each task
+    frees them at its end, for jobs whose other steps need the memory."""
     def digest(text: bytes) -> tuple:
         pieces = load(model)
         runs = [pieces.encoded(run) for run in pieces.runs(text.decode())]
         return (sum(run[0] for run in runs), hashlib.sha256(b",".join(run[1] for run in runs)).hexdigest(),
                 hashlib.sha256(b"".join(run[2] for run in runs).removeprefix(b" ")).hexdigest())
     return map_texts(docs.select("doc_id", utf8().alias("text")), digest,
-                     "n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: load(model).forget())
+                     "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                     lambda: load(model).forget() if forget else None)
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
