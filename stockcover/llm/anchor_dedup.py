@@ -3,8 +3,10 @@
 Sequences of 15 words are hashed only where their position modulo 21 is in a difference cover: for
 any two positions some shift below 21 takes both into the cover. Two equal windows of 35 words
 therefore share an aligned anchor. Where an anchor occurs twice, it is extended by all words that a
-window around it can reach. Occurrences that agree this far are repeated as a whole. Where they
-differ, one of each kind is compared window by window, by two independent 64-bit hashes.
+window around it can reach. Occurrences that agree this far, the anchor's place among these words included,
+are repeated as a whole. Where they differ, one of each kind is compared window by window, by two
+independent 64-bit hashes. Two anchors of a short text can reach the same words, which then occur
+only once: their places tell them apart.
 
 An anchor or window that occurs very often is counted before the exchange, and finding where the
 repeated ones lie is a join whose large partitions Spark can split.
@@ -47,7 +49,7 @@ def _anchors(window: int, period: int):
 
 def _extended(window: int, period: int):
     """For ``mapInArrow`` over ``(row, text, anchors)``: each anchor's place and hash, the range of words
-    that windows around it can reach, and a hash of them."""
+    that windows around it can reach, and a hash of them and of the anchor's place among them."""
     size = window - period + 1
 
     def run(batches):
@@ -56,8 +58,9 @@ def _extended(window: int, period: int):
             for row, text, anchors in zip(*batch.columns):
                 words, at = _word_hashes(text.as_py()), np.asarray(anchors.values)
                 start, end = np.maximum(0, at - period + 1), np.minimum(len(words), at + window)
+                same = span_hashes(words, start, end) + (at - start).astype(np.uint64) * np.uint64(OTHER_MULTIPLIER)
                 out.append([np.full(len(at), row.as_py()), at, window_hashes(words, size)[at].view(np.int64), start, end,
-                            span_hashes(words, start, end).view(np.int64)])
+                            same.view(np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                              names=["row", "at", "anchor", "start", "end", "same"])
     return run

@@ -64,6 +64,17 @@ def test_repeated_words(spark, window):
     assert kept_parts(anchor_dedup.remove_repeated_words(docs, window)) == {i: b" ".join(w) for i, w in enumerate(want)}
 
 
+def test_phrases_repeated_inside_a_short_text(spark):
+    phrase = [f"w{i}" for i in range(7)]
+    items = [phrase * 5, [f"v{i % 9}" for i in range(48)], [f"u{i % 16}" for i in range(36)]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "doc_id long, text string")
+    want = without_repeats(items, 35)
+    assert want[0] == items[0]  # a single window
+    assert kept_parts(anchor_dedup.remove_repeated_words(docs, 35)) == {i: " ".join(w).encode() for i, w in enumerate(want)}
+    twice = spark.createDataFrame([(0, " ".join(words)) for words in (items[0], items[0])], "doc_id long, text string")
+    assert kept_parts(anchor_dedup.remove_repeated_words(twice, 35)) == {0: b""}
+
+
 def test_covers_take_any_two_positions_to_a_shared_anchor():
     for period, cover in anchor_dedup.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
