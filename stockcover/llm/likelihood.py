@@ -3,10 +3,12 @@
 The network predicts a word from the two words before and the two after it: an embedding for each
 word and place, added up, one hidden layer, and the word's number in two digits, the second given
 the first. The most frequent words of the corpus have numbers of their own and all others share
-numbers by hash, so the probabilities of a place add up to one. A document's score is the sum of
-the log-probabilities of all its words.
+numbers by hash. A word that shares its number has the number's probability times its part of all
+occurrences of that number, so the probabilities of all words of the corpus at a place add up to
+one. A document's score is the sum of the log-probabilities of all its words.
 
-Words are counted over all documents. Training also reads all of them: every task masks some of
+Words are counted over all documents. Tasks hold the counts of common words; those of all others,
+however many, are joined to the documents that have them. Training also reads all of them: every task masks some of
 the places of its documents and trains on those from the common start; the weighted mean of all
 tasks' parameters starts the next round. Means are taken in two steps, so no task reads more than
 a share of the parameter sets.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from stockcover.session import ensure_checkpoint_dir
 DIGITS = 32
 WORDS = DIGITS * DIGITS  # numbers: the first three quarters for frequent words
 FREQUENT = WORDS * 3 // 4
+COMMON = 500_000  # a word is common if it is at least one in so many, so there are no more than that
 HIDDEN = 16
 PLACES = (-2, -1, 1, 2)
 EDGE = WORDS  # stands before and after a document
@@ -59,6 +63,13 @@ class Numbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
+class Places(dict):
+    """Where common words stand in tables by word; each shared number has a place after them."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + zlib.crc32(word) % (WORDS - FREQUENT)
+
+
 def unpack(values: np.ndarray) -> dict[str, np.ndarray]:
     out, start = {}, 0
     for name, shape in SHAPES.items():
@@ -124,11 +135,11 @@ def padded(lines: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return line, np.flatnonzero(line != EDGE)
 
 
-def _grouped(texts: Iterator[bytes], numbers: Numbers, words: int) -> Iterator[list[np.ndarray]]:
+def _grouped(lines: Iterator[np.ndarray], words: int) -> Iterator[list[np.ndarray]]:
     group, size = [], 0
-    for text in texts:
-        group.append(numbers.line(text))
-        size += len(group[-1])
+    for line in lines:
+        group.append(line)
+        size += len(line)
         if size >= words:
             yield group
             group, size = [], 0
@@ -140,8 +151,8 @@ def _trainer(numbers: dict[bytes, int], values: np.ndarray, turn: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known, seen = values.copy(), Numbers(numbers), 0
         mean, square, steps = np.zeros_like(own), np.zeros_like(own), 0
-        texts = (text.as_py() for batch in batches for text in batch.column(0))
-        for group in _grouped(texts, known, BATCH * MASKED):
+        lines = (known.line(text.as_py()) for batch in batches for text in batch.column(0))
+        for group in _grouped(lines, BATCH * MASKED):
             line, at = padded(group)
             at = at[(at * 2654435761 + turn * 40503 >> 7) % MASKED == 0]
             for start in range(0, len(at), BATCH):
@@ -173,23 +184,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["word", "times"])
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[dict[bytes, int], np.ndarray]:
-    """Numbers of the frequent words, and the parameters of the network."""
-    texts = docs.select(utf8().alias("text"))
-    words = texts.mapInArrow(_count_words, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    words = words.checkpoint()
-    frequent = words.orderBy(F.desc("times"), "word").limit(FREQUENT).collect()
-    numbers = {bytes(row.word): i for i, row in enumerate(frequent)}
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, times`` of every word of the corpus, stored."""
+    words = docs.select(utf8().alias("text")).mapInArrow(_count_words, "word binary, times long")
+    return words.groupBy("word").agg(F.sum("times").alias("times")).checkpoint()
+
+
+def common_words(words: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
+    """Counts of the common words, most frequent first, and of all numbers."""
+    shared = F.crc32("word") % (WORDS - FREQUENT)
     counts = np.zeros(WORDS)
-    counts[:len(frequent)] = [row.times for row in frequent]
-    counts[FREQUENT:] = ((words.agg(F.sum("times")).first()[0] or 0) - counts.sum()) / (WORDS - FREQUENT)
+    for row in words.groupBy(shared.alias("number")).agg(F.sum("times").alias("times")).collect():
+        counts[FREQUENT + row.number] = row.times
+    found = words.where(F.col("times") * COMMON >= int(counts.sum())).collect()
+    common = dict(sorted(((bytes(row.word), row.times) for row in found), key=lambda item: (-item[1], item[0])))
+    for number, (word, times) in enumerate(islice(common.items(), FREQUENT)):
+        counts[number] = times
+        counts[FREQUENT + zlib.crc32(word) % (WORDS - FREQUENT)] -= times
+    return common, counts
+
+
+def train(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """The parameters of the network."""
+    texts = docs.select(utf8().alias("text"))
     values = start_values(counts)
     for turn in range(rounds):
         trained = texts.mapInArrow(_trainer(numbers, values, turn), "part int, weight double, parameters array<double>")
         mean = _mean(_mean(trained, "part").withColumn("part", F.lit(0)), "part").first()
         if mean:  # None without any word
             values = np.array(mean.parameters, np.float32)
-    return numbers, values
+    return values
 
 
 def score_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -200,25 +224,54 @@ def score_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     often as they occur and score alike. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    numbers, values = train(docs, rounds)
+    words = count_words(docs)
+    common, counts = common_words(words)
+    frequent = {word: i for i, word in enumerate(islice(common, FREQUENT))}
+    values = train(docs, frequent, counts, rounds)
+
+    places = {word: i for i, word in enumerate(common)}
+    known = Numbers(frequent)
+    numbers = np.array([*map(known.__getitem__, common), *range(FREQUENT, WORDS)], np.int32)
+    times = np.array([*common.values(), *[1] * (WORDS - FREQUENT)], np.float64)  # those of other words are joined
+    parts = np.log(times / np.maximum(counts[numbers], 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, net = Numbers(numbers), unpack(values)
+        known, net = Places(places), unpack(values)
         for batch in batches:
-            sizes, sums = [], []
-            for group in _grouped((text.as_py() for text in batch.column(1)), known, 64 * AT_ONCE):
+            sizes, sums, rare = [], [], []
+
+            def lines() -> Iterator[np.ndarray]:
+                for text in batch.column(1):
+                    words = text.as_py().lower().split()
+                    at = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+                    sizes.append(len(words))
+                    sums.append(float(parts[at].sum()))
+                    rare.append([words[i] for i in np.flatnonzero(at >= len(known))])
+                    yield numbers[at]
+
+            done = 0
+            for group in _grouped(lines(), 64 * AT_ONCE):
                 line, at = padded(group)
                 chances = np.concatenate([np.empty(0), *(log_probabilities(net, line, at[i:i + AT_ONCE])
                                                          for i in range(0, len(at), AT_ONCE))])
                 ends = np.cumsum([len(words) for words in group])
-                sizes += [len(words) for words in group]
-                sums += [float(chances[end - len(words):end].sum()) for words, end in zip(group, ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())],
-                                             names=["doc_id", "n_words", "log_likelihood"])
+                for words, end in zip(group, ends):
+                    sums[done] += float(chances[end - len(words):end].sum())
+                    done += 1
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()),
+                                              pa.array(rare, pa.list_(pa.binary()))],
+                                             names=["doc_id", "n_words", "log_likelihood", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", utf8().alias("text")).mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+    scored = (docs.select("doc_id", utf8().alias("text"))
+              .mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double, rare array<binary>")
+              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    whole = (F.log("times") * 2**32).cast("long")  # sums of whole numbers don't depend on their order
+    rest = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
+            .groupBy("row").agg((F.sum(whole) / 2**32).alias("rest")))
+    total = F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0))
+    return (scored.join(rest, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
 
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -127,6 +128,17 @@ def test_training_raises_the_likelihood_and_odd_rows_score(spark):
     assert [tuple(row) for row in likelihood.score_likelihood(frame(spark, [None])).collect()] == [(0, 0, 0.0, None)]
 
 
+@pytest.mark.parametrize("common", [likelihood.COMMON, 900])  # with 900, only the frequent words are common
+def test_words_with_a_shared_number_have_their_own_probability(spark, monkeypatch, common):
+    monkeypatch.setattr(likelihood, "COMMON", common)
+    shared = lambda word: zlib.crc32(word.encode()) % (likelihood.WORDS - likelihood.FREQUENT)
+    other = next(word for word in (f"typo{i}" for i in range(9999)) if shared(word) == shared("known"))
+    often = " ".join(f"a{i}" for i in range(likelihood.FREQUENT))
+    texts = [" ".join([often] * 20), "known " * 8, "known", other]
+    scores = {row.doc_id: row.log_likelihood for row in likelihood.score_likelihood(frame(spark, texts), 0).collect()}
+    assert scores[2] - scores[3] == pytest.approx(np.log(9), abs=1e-6)
+
+
 def test_toxicity_of_held_out_documents(spark):
     scored = toxicity.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
