@@ -100,16 +100,16 @@ def choose_level(good: list[int], bad: list[int], limit: float, error_rate: floa
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: float = FALSE_REJECTION,
-                  error_rate: float = ERROR_RATE) -> DataFrame:
-    """Per document row: ``doc_id``, the measures, ``stratum, level`` (of its oddity), ``base_failed``
-    and ``kept``.
+                  error_rate: float = ERROR_RATE, also: tuple[str, ...] = ()) -> DataFrame:
+    """Per document row: ``doc_id``, the columns named in ``also``, the measures, ``stratum, level`` (of
+    its oddity), ``base_failed`` and ``kept``.
 
     Null texts have no words. A null stratum is a stratum of its own, as is one without labels, in
     which only the base rules reject. Labels that are null or belong to no document are not used,
     and a document with several labels counts once for each. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    measured = map_texts(docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+    measured = map_texts(docs.select("doc_id", *also, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                                      utf8().alias("text")), measure, MEASURES)
     shares = F.array(*(F.expr(f"cast(least({STEPS}, ceil({STEPS} * coalesce(try_divide({part}, {whole}), 0))) as int)")
                        for part, whole in SHARES.values()))
