@@ -29,7 +29,7 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 SUBSUMED_PERCENT = 50  # a phrase that so often continues to a longer one is dropped
 PER_LANGUAGE = 2000
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 TABLE_BITS = 26
 UNKNOWN_LANGUAGE = "und"
 
