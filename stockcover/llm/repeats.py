@@ -15,11 +15,12 @@ from stockcover.llm.texts import utf8
 
 BROADCAST_BYTES = 128 << 20  # what is measured to be smaller may be sent to every executor
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_KEPT_POWERS = 1 << 20
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _power_tables(multiplier: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64, kept for the next text."""
+    """Powers of an odd number and of its inverse modulo 2**64, kept for the next text unless this one is very long."""
     known = _powers.get(multiplier)
     if known is None or len(known[0]) < size:
         tables = []
@@ -27,7 +28,9 @@ def _power_tables(multiplier: int, size: int) -> tuple[np.ndarray, np.ndarray]:
             powers = np.full(max(size, 1 << 16), base, np.uint64)
             powers[0] = 1
             tables.append(np.multiply.accumulate(powers))
-        known = _powers[multiplier] = tuple(tables)
+        known = tuple(tables)
+        if size <= _KEPT_POWERS:
+            _powers[multiplier] = known
     return known
 
 

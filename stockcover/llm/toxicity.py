@@ -7,7 +7,8 @@ trained on the words around signals. Forward and backward passes then give each
 text the probability that it is toxic there; stretches without signals are one matrix power. A
 logistic regression turns sum, maximum and share of these marginals into a score.
 
-Everything is fitted on at most ``fit_documents`` labelled documents of each class, chosen by hash.
+Everything is fitted on at most ``fit_documents`` labelled documents of each class, chosen by hash and
+weighted by the number of all labelled documents of the class.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def _contexts(signals: list[bytes]):
         for batch in batches:
             rows = []
             for toxic, text in zip(*(column.to_pylist() for column in batch.columns)):
-                line = np.pad(np.fromiter(map(known.__getitem__, words_of(text)), np.int32), AROUND)
+                line = np.pad(np.fromiter(map(known.__getitem__, words_of(text) or [b""]), np.int32), AROUND)
                 places = np.flatnonzero(line) if line.any() else [len(line) // 2]
                 rows += [(toxic, line[max(0, i - AROUND):i + AROUND + 1].tolist()) for i in places]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
@@ -172,13 +173,13 @@ class Field:
         return [float(np.log1p(sum(marginals))), max(marginals), sum(marginals) / len(words)], spans
 
 
-def _logistic(rows: np.ndarray, toxic: np.ndarray, decay: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method, the constant last."""
+def _logistic(rows: np.ndarray, toxic: np.ndarray, times: np.ndarray, decay: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, the constant last; row i counts ``times[i]``."""
     x, weight = np.c_[rows, np.ones(len(rows))], np.zeros(rows.shape[1] + 1)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
-        slope = x.T @ (toxic - p) - decay * len(x) * weight * ([1.0] * rows.shape[1] + [0.0])
-        weight += np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + decay * len(x) * np.eye(len(weight)), slope)
+        slope = x.T @ (times * (toxic - p)) - decay * times.sum() * weight * ([1.0] * rows.shape[1] + [0.0])
+        weight += np.linalg.solve((x * (times * (p * (1 - p) + 1e-6))[:, None]).T @ x + decay * times.sum() * np.eye(len(weight)), slope)
     return weight
 
 
@@ -193,6 +194,9 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
     total = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return None
+    # Each class counts as much as it has labelled documents, however many of them are in the sample.
+    labelled = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    times = np.array([labelled[c] / total[c] for c in (0, 1)])
     counts = (sample.mapInArrow(_count_signals, "signal binary, toxic int, documents long").groupBy("signal")
               .agg(F.sum(F.col("documents") * F.col("toxic")).alias("toxic"), F.sum("documents").alias("documents")))
     share = F.col("toxic") / total[1]
@@ -201,10 +205,10 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
               .orderBy(F.desc("toxic"), "signal").limit(MOST_SIGNALS).collect())
     signals = [bytes(row.signal) for row in strong]
     lines = sample.mapInArrow(_contexts(signals), "toxic int, line array<int>").groupBy("toxic", "line").count().toPandas()
-    weight, change = train_field(np.stack(lines["line"]), lines["toxic"].to_numpy(), lines["count"].to_numpy(), len(signals))
+    weight, change = train_field(np.stack(lines["line"]), lines["toxic"].to_numpy(), lines["count"].to_numpy() * times[lines["toxic"]], len(signals))
     field = Field(signals, weight, change)
     evidence = map_texts(sample, lambda text: tuple(field.evidence(text)[0]), "total double, most double, share double").toPandas()
-    return field, _logistic(evidence[["total", "most", "share"]].to_numpy(), evidence["toxic"].to_numpy())
+    return field, _logistic(evidence[["total", "most", "share"]].to_numpy(), evidence["toxic"].to_numpy(), times[evidence["toxic"]])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:

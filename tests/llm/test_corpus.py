@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -152,6 +153,37 @@ def test_toxicity_without_labels(spark):
     assert [row.score for row in toxicity.score_toxicity(frame(spark, [None, "a"]), labels).collect()] == [0.0, 0.0]
 
 
+def test_toxicity_of_labelled_texts_without_words(spark):
+    # Made-up words stand for toxic ones.
+    texts = [None, "", "one", *(f"badword {i} here" for i in range(8)), *(f"clean text {i}" for i in range(8)), None, ""]
+    labels = spark.createDataFrame([(i, int("badword" in (text or ""))) for i, text in enumerate(texts[:-2])], "doc_id long, toxic int")
+    scores = [row.score for row in toxicity.score_toxicity(frame(spark, texts, toxic=1, score="clash"), labels).orderBy("doc_id").collect()]
+    assert min(scores[3:11]) > 0.5 > max(scores[:3] + scores[11:]) and scores[0] == scores[1] == scores[-1] == scores[-2]
+
+
+def test_marginals_match_the_sum_over_all_taggings():
+    rng = np.random.default_rng(9)
+    weight, change = np.array([0.3, 1.5, -0.7]), rng.normal(size=(2, 2))
+    line = [0, 1, 0, 0, 2, 1]
+    total, toxic = 0.0, np.zeros(len(line))
+    for tags in itertools.product((0, 1), repeat=len(line)):
+        chance = np.exp(sum(change[a, b] + b * weight[signal] for a, b, signal in zip((0, *tags), tags, line)))
+        total, toxic = total + chance, toxic + chance * np.array(tags)
+    field = toxicity.Field([b"x", b"y"], weight, change)
+    found = [(i, signal) for i, signal in enumerate(line) if signal]
+    assert field.marginals(found, len(line)) == pytest.approx([toxic[i] / total for i, _ in found])
+
+
+def test_a_threshold_rejects_bad_documents(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    texts = [" ".join((word().upper() if i % 4 == 0 else word()) for _ in range(60)) for i in range(3000)]  # every fourth text is shouted
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(2000)], "doc_id long, quality int")
+    judged = quality.judge_quality(frame(spark, texts, lang="en"), labels).collect()
+    kept = {row.doc_id for row in judged if row.kept}
+    assert not any(i % 4 == 0 for i in kept) and len(kept) > 0.97 * 2250 and not any(row.base_failed for row in judged)
+
+
 def test_quality_without_labels_keeps_what_the_base_rules_keep(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     long = " ".join(f"w{i}" for i in range(60))
