@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; ``run`` wr
 below the shared checkpoint folder and reads it back as the next stage's ``docs``. A stage that is
 lost with its executors starts again from the written output of the one before. All but the last
 return the columns of ``documents``. ``docs`` is read from Parquet files as it is: stages know a row by
-its file and place there, so ids may be null or occur more than once.
+its file and place there, so ids may be null or occur more than once. Further columns may have any names and
+stay as they are, and without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -20,29 +21,29 @@ from stockcover.llm.texts import table
 from stockcover.session import checkpoint_root
 
 
-def _placed(docs: DataFrame) -> DataFrame:
-    """The documents with ``place``, which no two rows share and every read gives alike."""
-    return docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+def _placed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Of each document the ``columns`` that a stage needs, and ``place``, which no two rows share and every
+    read gives alike."""
+    return docs.select(*columns, F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
 
 
-def _keep(placed: DataFrame, places: DataFrame) -> DataFrame:
-    """The documents whose ``place`` is in ``places``."""
-    return placed.join(places.select("place"), "place", "left_semi").drop("place")
+def _keep(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents whose ``place`` is in ``places``, with all their columns, whatever these are called."""
+    whole = docs.select(F.struct("*").alias("document"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    return whole.join(places.select("place"), "place", "left_semi").select("document.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    placed = _placed(docs)
-    judged = quality.judge_quality(placed, table(spark, data_dir, "labels"), also=("place",))
-    return _keep(placed, judged.where("kept"))
+    judged = quality.judge_quality(_placed(docs, "doc_id", "lang", "text"), table(spark, data_dir, "labels"), also=("place",))
+    return _keep(docs, judged.where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each near-duplicate group: the smallest id, null ids last, and of equal ids the first place."""
-    placed = _placed(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
-    groups = simhash.near_duplicate_groups(placed.select(order.alias("doc_id"), "text"))
-    return _keep(placed, groups.where("doc_id.place = component_id.place").select("doc_id.place"))
+    groups = simhash.near_duplicate_groups(_placed(docs, "doc_id", "text").select(order.alias("doc_id"), "text"))
+    return _keep(docs, groups.where("doc_id.place = component_id.place").select("doc_id.place"))
 
 
 @F.pandas_udf(StringType())
@@ -61,9 +62,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't contaminated by benchmark passages."""
-    placed = _placed(docs)
-    report = decontaminate.contamination(placed.select(F.col("place").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
-    return _keep(placed, report.where("not contaminated").select(F.col("doc_id").alias("place")))
+    placed = _placed(docs, "text").select(F.col("place").alias("doc_id"), "text")
+    report = decontaminate.contamination(placed, table(spark, data_dir, "benchmark"))
+    return _keep(docs, report.where("not contaminated").select(F.col("doc_id").alias("place")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
