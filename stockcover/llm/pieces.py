@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from stockcover.llm.texts import map_texts, table, utf8
 
 SPACE = "▁"
-REMEMBERED = 100_000  # runs a worker remembers; more cost memory and save no time
+REMEMBERED = 200_000  # runs a worker remembers
 RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NORMAL, BYTE = 1, 6  # types of pieces in a model file
 
@@ -55,7 +55,7 @@ class Pieces:
         for piece, score in self.scores.items():
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
-        self.fits = lru_cache(REMEMBERED)(self._fits)
+        self.fits = lru_cache(1 << 20)(self._fits)
         self.encoded = lru_cache(REMEMBERED)(self._encoded)
         self.count_run = lru_cache(REMEMBERED)(self._count_run)
 
