@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
 from stockcover.operators.validation import require_columns, validate_days
-from stockcover.plans import approximate, audits, catalogue, rollups, trends
+from stockcover.plans import approximate, audits, catalogue, rollups, stock_decisions, trends
 from stockcover.plans import coverage as cov
-from stockcover.sinks import reports
+from stockcover.sinks import history, reports
 from stockcover.sources import loaders
-from stockcover.sources.tables import FILES, INVENTORY, MASTER, SALES, read_exports, read_table
+from stockcover.sources.tables import ARCHIVE, ARCHIVE_FILES, FILES, INVENTORY, MASTER, SALES, read_exports, read_table
 
 
 # Sales columns every coverage computation needs. Jobs that use only some report columns
@@ -318,6 +318,30 @@ def period_run_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.period_run_rate_change(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FILES))
 
 
+# --- decisions on stock -----------------------------------------------------------------------
+
+
+def sales_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sold products ranked by sales value, in classes A, B and C."""
+    return stock_decisions.sales_value_classes(read_table(spark, data_dir, SALES))
+
+
+def stock_allocation_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's stock split over the locations that sell it, in whole units."""
+    return stock_decisions.stock_allocation_by_location(read_table(spark, data_dir, SALES), read_table(spark, data_dir, INVENTORY))
+
+
+def linked_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-stock products whose item has stock under another product id."""
+    return stock_decisions.linked_stock_cover(*read_exports(spark, data_dir))
+
+
+def stockout_risk(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """The chance that each product's stock is sold within ``horizon`` days."""
+    return stock_decisions.stockout_risk(read_table(spark, data_dir, ARCHIVE), read_table(spark, data_dir, ARCHIVE_FILES),
+                                         read_table(spark, data_dir, INVENTORY), horizon)
+
+
 # --- catalogue and approximate summaries ------------------------------------------------------
 
 
@@ -359,3 +383,17 @@ def refresh_report_tables(spark: SparkSession, data_dir: str, days: int = DEFAUL
     sales, master, inventory = read_exports(spark, data_dir)
     return reports.refresh_report_tables(sales, master, inventory, days, min_doc, out_of_stock_table,
                                          overstock_table, root, database)
+
+
+def publish_report_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every report for every archived sales period, each period as one complete run; returns the manifest."""
+    _, master, inventory = read_exports(spark, data_dir)
+    return reports.publish_period_runs(read_table(spark, data_dir, ARCHIVE), read_table(spark, data_dir, ARCHIVE_FILES), master, inventory, root)
+
+
+def backfill_coverage_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fills the coverage history for all archived sales periods and returns it."""
+    root = root or f"{reports.default_root(spark)}/stockcover_history"
+    files = read_table(spark, data_dir, ARCHIVE_FILES)
+    history.backfill_coverage_history(read_table(spark, data_dir, ARCHIVE), files, read_table(spark, data_dir, INVENTORY), root)
+    return history.coverage_history(spark, root, files)

@@ -14,6 +14,8 @@ SALES = "sales_report"
 MASTER = "product_master"
 INVENTORY = "inventory_export"
 FILES = "export_files"
+ARCHIVE = "sales_archive"
+ARCHIVE_FILES = "archive_files"
 
 
 def table_path(data_dir: str, name: str) -> str:

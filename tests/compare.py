@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("sales_report", "product_master", "inventory_export", "export_files")
+TABLES = ("sales_report", "product_master", "inventory_export", "export_files", "sales_archive", "archive_files")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
