@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
-from stockcover.operators.validation import require_columns, validate_days
+from stockcover.operators.listings import LISTING_DATA_COLUMNS
+from stockcover.operators.validation import REQUIRED_COLUMNS, require_columns, validate_days
 from stockcover.plans import approximate, audits, catalogue, rollups, stock_decisions, trends
 from stockcover.plans import coverage as cov
 from stockcover.sinks import history, reports
 from stockcover.sources import loaders
+from stockcover.sources.delimited import MASTER_EXPORT_HEADERS, SALES_EXPORT_HEADERS, exports_in_order
 from stockcover.sources.tables import ARCHIVE, ARCHIVE_FILES, FILES, INVENTORY, MASTER, SALES, read_exports, read_table
 
 
@@ -385,6 +387,21 @@ def refresh_report_tables(spark: SparkSession, data_dir: str, days: int = DEFAUL
                                          overstock_table, root, database)
 
 
+def reports_from_export_folders(spark: SparkSession, sales_folder: str, master_folder: str, listing_folder: str,
+                                days: int = DEFAULT_DAYS, root: str | None = None) -> DataFrame:
+    """From folders of delivered files, in any mix of formats, to all reports; returns the written report
+    of one row per product. "First" follows the names of the files, then the place in the file."""
+    validate_days(days)
+    root = root or f"{reports.default_root(spark)}/stockcover_reports"
+    read = lambda folder, name, columns, headers: exports_in_order(spark, folder, columns, headers, REQUIRED_COLUMNS[name])
+    sales = read(sales_folder, SALES, ("product_id", "sku_id", "brand", "units", "amount", "location_id", "fulfilment", "sale_date", "reported_at"),
+                 SALES_EXPORT_HEADERS)
+    master = read(master_folder, MASTER, REQUIRED_COLUMNS[MASTER], MASTER_EXPORT_HEADERS)
+    inventory = read(listing_folder, INVENTORY, LISTING_DATA_COLUMNS, {})
+    reports.process_exports_run(sales, master, inventory, days, root)
+    return reports.read_report(spark, root, "unique_product_report")
+
+
 def publish_report_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every report for every archived sales period, each period as one complete run; returns the manifest."""
     _, master, inventory = read_exports(spark, data_dir)
