@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
 from stockcover.operators.listings import LISTING_DATA_COLUMNS
 from stockcover.operators.validation import REQUIRED_COLUMNS, require_columns, validate_days
-from stockcover.plans import approximate, audits, catalogue, rollups, stock_decisions, trends
+from stockcover.plans import approximate, audits, catalogue, demand, rollups, stock_decisions, trends
 from stockcover.plans import coverage as cov
 from stockcover.sinks import history, reports
 from stockcover.sources import loaders
@@ -76,9 +76,9 @@ def unique_product_report(spark: SparkSession, data_dir: str, days: int = DEFAUL
     return cov.unique_products(*read_exports(spark, data_dir), days)
 
 
-def clean_inventory_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing exports without empty rows and without each file's description row."""
-    return cov.clean_inventory_export(read_table(spark, data_dir, INVENTORY))
+def clean_inventory_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the listing exports without empty rows and without each file's description row."""
+    return reports.write_load(cov.clean_inventory_export(read_table(spark, data_dir, INVENTORY)), "clean_inventory_export", root)
 
 
 def inventory_coverage_report(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -259,9 +259,9 @@ def measure_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.measure_parse_audit(*read_exports(spark, data_dir))
 
 
-def quarantine_bad_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose measure text is present but not a number."""
-    return audits.quarantine_bad_measures(*read_exports(spark, data_dir))
+def quarantine_bad_measures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the rows whose measure text is present but not a number to a table of their own."""
+    return reports.write_load(audits.quarantine_bad_measures(*read_exports(spark, data_dir)), "quarantine_bad_measures", root)
 
 
 def key_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,22 +284,22 @@ def sales_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sales_file_reconciliation(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FILES))
 
 
-# --- loads ------------------------------------------------------------------------------------
+# --- loads: each replaces the table below ``root`` (default: in the warehouse folder) and returns it ---
 
 
-def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales feed."""
-    return loaders.load_sales_feed(read_table(spark, data_dir, SALES))
+def load_sales_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the typed sales feed."""
+    return reports.write_load(loaders.load_sales_feed(read_table(spark, data_dir, SALES)), "load_sales_feed", root)
 
 
-def load_inventory_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, cleaned listings."""
-    return loaders.load_inventory_exports(read_table(spark, data_dir, INVENTORY))
+def load_inventory_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the typed, cleaned listings."""
+    return reports.write_load(loaders.load_inventory_exports(read_table(spark, data_dir, INVENTORY)), "load_inventory_exports", root)
 
 
-def load_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed product master."""
-    return loaders.load_product_master(read_table(spark, data_dir, MASTER))
+def load_product_master(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the typed product master."""
+    return reports.write_load(loaders.load_product_master(read_table(spark, data_dir, MASTER)), "load_product_master", root)
 
 
 # --- trends -----------------------------------------------------------------------------------
@@ -344,6 +344,21 @@ def stockout_risk(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataF
                                          read_table(spark, data_dir, INVENTORY), horizon)
 
 
+def purchase_plan(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, cover_days: int = 30, root: str | None = None) -> DataFrame:
+    """Writes what to buy so that each product's stock lasts ``cover_days``."""
+    return reports.write_load(demand.purchase_plan(*read_exports(spark, data_dir), days, cover_days), "purchase_plan", root)
+
+
+def lost_sales_estimate(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, min_units: float = 10) -> DataFrame:
+    """Gaps in which a product would normally have sold, with lost units and value."""
+    return demand.lost_sales_estimate(read_table(spark, data_dir, ARCHIVE), days, min_units)
+
+
+def reorder_policy_backtest(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, lead_days: int = 7) -> DataFrame:
+    """Lost sales and stock kept under several coverage targets, replayed over past demand."""
+    return demand.reorder_policy_backtest(read_table(spark, data_dir, ARCHIVE), days, lead_days)
+
+
 # --- catalogue and approximate summaries ------------------------------------------------------
 
 
@@ -352,6 +367,11 @@ def linked_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.linked_product_groups(read_table(spark, data_dir, MASTER))
 
 
+def master_gap_suggestions(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """For listings missing from the master, the entry with the most similar name."""
+    return catalogue.master_gap_suggestions(read_table(spark, data_dir, INVENTORY), read_table(spark, data_dir, MASTER), min_similarity)
+
+
 def approx_distinct_products_by_brand(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Approximate distinct products sold per brand."""
     return approximate.approx_distinct_products_by_brand(_grouped(spark, data_dir, days))

@@ -109,6 +109,14 @@ def write_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet"
     return {name: rows > 0 or name not in skip_empty for name, rows in run.publish(skip_empty, database).items()}
 
 
+def write_load(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Writes one table as a run of its own, which replaces the one before, and returns the written copy."""
+    run = ReportRun(df.sparkSession, root or f"{default_root(df.sparkSession)}/stockcover_loads", name)
+    written = run.write(name, df)
+    run.publish(skip_empty=())
+    return written
+
+
 def read_report(spark: SparkSession, root: str, name: str, run: str = "") -> DataFrame:
     """A report of the latest complete run; ``FileNotFoundError`` if that run has none of this name."""
     return runs.read_published(spark, root, name, run)

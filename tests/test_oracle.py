@@ -8,11 +8,11 @@ from __future__ import annotations
 import pytest
 
 from stockcover import jobs
-from stockcover.plans import audits_sql, catalogue_sql, coverage_sql, rollups_sql, stock_decisions_sql
+from stockcover.plans import audits_sql, catalogue_sql, coverage_sql, demand_sql, rollups_sql, stock_decisions_sql
 from tests.compare import diff, duckdb_result
 from tests.conftest import data_dir
 
-SQL_MODULES = (coverage_sql, rollups_sql, audits_sql, catalogue_sql, stock_decisions_sql)
+SQL_MODULES = (coverage_sql, rollups_sql, audits_sql, catalogue_sql, stock_decisions_sql, demand_sql)
 PAIRS = sorted(
     (name, getattr(module, f"{name.upper()}_SQL"))
     for module in SQL_MODULES for name in dir(jobs)

@@ -77,6 +77,17 @@ def test_master_merge_is_order_free_and_idempotent(spark, scratch):
     got = {r.fns: (r.master_row_no, r.brand) for r in current_master(spark, target).collect()}
     assert got == {"A": (1, "Acme"), "B": (3, None), "C": (5, "Core"), "D": (6, "Core"), "E": (7, "Core"),
                    "G": (8, "Acme"), "H": (9, "Acme"), None: (10, "Ghost")}
+    assert current_master(spark, target).count() == len(got)  # one stored row per key
+
+
+def test_a_merge_rewrites_only_the_parts_it_changes(spark, scratch):
+    _, master, _ = golden_tables(spark)
+    merge_master_batch(master, scratch)
+    parts = lambda: {row.run: row.path for row in runs.published(spark, scratch).collect()}
+    before = parts()
+    assert merge_master_batch(master.where("fns = 'A'").withColumn("row_no", F.col("row_no") - 5), scratch) == 1
+    assert sum(before[run] != path for run, path in parts().items()) == 1
+    assert current_master(spark, scratch).where("fns = 'A'").first().master_row_no == -4
 
 
 def test_write_reports_in_csv_and_skip_empty(spark, scratch):
