@@ -28,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from stockcover.llm.texts import map_texts, table, utf8
 
 SPACE = "▁"
-REMEMBERED = 200_000  # runs a worker remembers
+REMEMBERED = 400_000  # runs a worker remembers; a quarter where other steps need the memory
 RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NORMAL, BYTE = 1, 6  # types of pieces in a model file
 
@@ -36,7 +36,7 @@ NORMAL, BYTE = 1, 6  # types of pieces in a model file
 class Pieces:
     """The vocabulary of a model file whose normalisation leaves texts as they are."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         self.pieces = [p.piece for p in proto.pieces]
@@ -56,8 +56,8 @@ class Pieces:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.fits = lru_cache(1 << 20)(self._fits)
-        self.encoded = lru_cache(REMEMBERED)(self._encoded)
-        self.count_run = lru_cache(REMEMBERED)(self._count_run)
+        self.encoded = lru_cache(remembered)(self._encoded)
+        self.count_run = lru_cache(remembered)(self._count_run)
 
     def forget(self) -> None:
         for remembered in (self.fits, self.encoded, self.count_run):
@@ -147,9 +147,9 @@ class Pieces:
 
 
 @lru_cache(1)
-def load(model: bytes) -> Pieces:
+def load(model: bytes, remembered: int = REMEMBERED) -> Pieces:
     """One vocabulary per worker process."""
-    return Pieces(model)
+    return Pieces(model, remembered)
 
 
 def model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
@@ -175,16 +175,18 @@ def encoding_digests(docs: DataFrame, model: bytes, forget: bool = False) -> Dat
     """Per document row: ``doc_id, n_tokens`` and SHA-256 digests of its ids, joined by commas, and
     of the text that they decode to: enough to compare encodings without storing them.
 
-    Workers remember encoded runs for their next task, which is faster. With ``forget`` each task
-    frees them at its end, for jobs whose other steps need the memory."""
+    Workers remember encoded runs for their next task, which is faster. With ``forget`` they remember fewer, and
+    each task frees them at its end, for jobs whose other steps need the memory."""
+    remembered = REMEMBERED // 4 if forget else REMEMBERED
+
     def digest(text: bytes) -> tuple:
-        pieces = load(model)
+        pieces = load(model, remembered)
         runs = [pieces.encoded(run) for run in pieces.runs(text.decode())]
         return (sum(run[0] for run in runs), hashlib.sha256(b",".join(run[1] for run in runs)).hexdigest(),
                 hashlib.sha256(b"".join(run[2] for run in runs).removeprefix(b" ")).hexdigest())
     return map_texts(docs.select("doc_id", utf8().alias("text")), digest,
                      "n_tokens long, ids_sha256 string, decoded_sha256 string",
-                     lambda: load(model).forget() if forget else None)
+                     lambda: load(model, remembered).forget() if forget else None)
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
