@@ -8,9 +8,9 @@ occurrences of that number, so the probabilities of all words of the corpus at a
 one. A document's score is the sum of the log-probabilities of all its words.
 
 Words are counted over all documents. Tasks hold the counts of common words; those of all others,
-however many, are joined to the documents that have them. Training also reads all of them: every task masks some of
-the places of its documents and trains on those from the common start; the weighted mean of all
-tasks' parameters starts the next round. Means are taken in two steps, so no task reads more than
+however many, are joined to the documents that have them. Training covers every word of the corpus once: each round masks
+its own share of the places, and every task trains on those of its documents from the common start; the weighted mean of
+all tasks' parameters starts the next round. Means are taken in two steps, so no task reads more than
 a share of the parameter sets.
 """
 
@@ -38,9 +38,8 @@ COMMON = 500_000  # a word is common if it is at least one in so many, so there
 HIDDEN = 16
 PLACES = (-2, -1, 1, 2)
 EDGE = WORDS  # stands before and after a document
-MASKED = 16  # one place in so many is masked in a round
 ROUNDS = 2
-BATCH = 4096
+BATCH = 4096  # places for one step of training
 STEP_SIZE = 0.01
 AT_ONCE = 2048  # words scored at once
 REMEMBERED = 400_000  # words whose number a task remembers
@@ -111,20 +110,22 @@ def slope(net: dict[str, np.ndarray], line: np.ndarray, at: np.ndarray) -> np.nd
     """Gradient of the mean log-probability, laid out like the parameters."""
     (first, second), hidden, scores = _forward(net, line, at)
     values = np.zeros(sum(v.size for v in net.values()), np.float32)
-    out, rows = unpack(values), np.arange(len(at))
+    out, rows, ones = unpack(values), np.arange(len(at)), np.ones(DIGITS, np.float32)
     errors = []
     for digit, score in zip((first, second), scores):
-        error = -score / score.sum(1, keepdims=True)
-        error[rows, digit] += 1
-        errors.append(error / len(at))
+        error = score * (-1 / (len(at) * (score @ ones)))[:, None]
+        error[rows, digit] += 1 / len(at)
+        errors.append(error)
     out["to_first"][:], out["to_second"][:] = hidden[0].T @ errors[0], hidden[1].T @ errors[1]
     out["first_bias"][:] = errors[0].sum(0)
-    np.add.at(out["second_bias"], first, errors[1])
+    with_first = (first == np.arange(DIGITS)[:, None]).astype(np.float32)  # by digit, the places that have it
+    out["second_bias"][:] = with_first @ errors[1]
     second_back = errors[1] @ net["to_second"].T * (1 - hidden[1] ** 2)
-    np.add.at(out["first"], first, second_back)
-    back = errors[0] @ net["to_first"].T * (1 - hidden[0] ** 2) + second_back
+    out["first"][:] = with_first @ second_back
+    back = (errors[0] @ net["to_first"].T * (1 - hidden[0] ** 2) + second_back).ravel()
     for i, place in enumerate(PLACES):
-        np.add.at(out["near"][i], line[at + place], back)
+        cells = line[at + place][:, None] * HIDDEN + np.arange(HIDDEN)
+        out["near"][i] = np.bincount(cells.ravel(), back, (WORDS + 1) * HIDDEN).reshape(-1, HIDDEN)
     return values
 
 
@@ -147,14 +148,19 @@ def _grouped(lines: Iterator[np.ndarray], words: int) -> Iterator[list[np.ndarra
         yield group
 
 
-def _trainer(numbers: dict[bytes, int], values: np.ndarray, turn: int):
+def masked(at: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The places that a round masks: scattered, and each in one round."""
+    return at[(at * 2654435761 >> 16) % rounds == turn]
+
+
+def _trainer(numbers: dict[bytes, int], values: np.ndarray, turn: int, rounds: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known, seen = values.copy(), Numbers(numbers), 0
         mean, square, steps = np.zeros_like(own), np.zeros_like(own), 0
         lines = (known.line(text.as_py()) for batch in batches for text in batch.column(0))
-        for group in _grouped(lines, BATCH * MASKED):
+        for group in _grouped(lines, 8 * BATCH * rounds):
             line, at = padded(group)
-            at = at[(at * 2654435761 + turn * 40503 >> 7) % MASKED == 0]
+            at = masked(at, turn, rounds)
             for start in range(0, len(at), BATCH):
                 part = at[start:start + BATCH]
                 gradient = slope(unpack(own), line, part)
@@ -209,7 +215,7 @@ def train(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray, rounds
     texts = docs.select(utf8().alias("text"))
     values = start_values(counts)
     for turn in range(rounds):
-        trained = texts.mapInArrow(_trainer(numbers, values, turn), "part int, weight double, parameters array<double>")
+        trained = texts.mapInArrow(_trainer(numbers, values, turn, rounds), "part int, weight double, parameters array<double>")
         mean = _mean(_mean(trained, "part").withColumn("part", F.lit(0)), "part").first()
         if mean:  # None without any word
             values = np.array(mean.parameters, np.float32)

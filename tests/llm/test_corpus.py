@@ -193,3 +193,9 @@ def test_quality_without_labels_keeps_what_the_base_rules_keep(spark):
 
 def test_model_path_comes_from_the_environment():
     assert pieces.model_file() == pieces.model_file(os.environ["TOKENIZER_DIR"])
+
+
+def test_rounds_mask_every_place_once():
+    at = np.arange(2, 50_000)
+    parts = [likelihood.masked(at, turn, 3) for turn in range(3)]
+    assert sorted(np.concatenate(parts)) == at.tolist() and min(map(len, parts)) > 0.3 * len(at)
