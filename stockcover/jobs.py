@@ -8,6 +8,8 @@ wrappers only read the inputs, so the same plans run on any other source of the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcover.functions.measures import DEFAULT_DAYS, DEFAULT_MIN_DOC
@@ -408,16 +410,20 @@ def refresh_report_tables(spark: SparkSession, data_dir: str, days: int = DEFAUL
 
 
 def reports_from_export_folders(spark: SparkSession, sales_folder: str, master_folder: str, listing_folder: str,
-                                days: int = DEFAULT_DAYS, root: str | None = None) -> DataFrame:
+                                days: int = DEFAULT_DAYS, root: str | None = None,
+                                listing_headers: Mapping[str, str] | None = None) -> DataFrame:
     """From folders of delivered files, in any mix of formats, to all reports; returns the written report
-    of one row per product. "First" follows the names of the files, then the place in the file."""
+    of one row per product. "First" follows the names of the files, then the place in the file.
+
+    ``listing_headers`` maps the marketplace's own headers of listing files to ``product_id``, ``stock`` and so on;
+    headers that it doesn't hold are taken as they are."""
     validate_days(days)
     root = root or f"{reports.default_root(spark)}/stockcover_reports"
     read = lambda folder, name, columns, headers: exports_in_order(spark, folder, columns, headers, REQUIRED_COLUMNS[name])
     sales = read(sales_folder, SALES, ("product_id", "sku_id", "brand", "units", "amount", "location_id", "fulfilment", "sale_date", "reported_at"),
                  SALES_EXPORT_HEADERS)
     master = read(master_folder, MASTER, REQUIRED_COLUMNS[MASTER], MASTER_EXPORT_HEADERS)
-    inventory = read(listing_folder, INVENTORY, LISTING_DATA_COLUMNS, {})
+    inventory = read(listing_folder, INVENTORY, LISTING_DATA_COLUMNS, listing_headers or {})
     reports.process_exports_run(sales, master, inventory, days, root)
     return reports.read_report(spark, root, "unique_product_report")
 
