@@ -77,7 +77,7 @@ def move_after(df: DataFrame, names: Sequence[str], anchor: str) -> DataFrame:
     return df.select(*rest[:i], *present, *rest[i:])
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Feed lines with redelivered copies once.
 
     Copies of a line share its ``row_no`` and are equal in every column, so a distinct over the
@@ -86,5 +86,7 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     are (every line has its own ``row_no``), and the distinct then runs without a map-side
     partial aggregate, which would remove almost nothing since copies are rare. Filters on the
     line's own columns are still pushed below the exchange.
+
+    Each task keeps its lines in memory. Without ``tasks``, Spark chooses how many share them.
     """
-    return df.repartition(ROW_ORDER).distinct()
+    return (df.repartition(tasks, ROW_ORDER) if tasks else df.repartition(ROW_ORDER)).distinct()

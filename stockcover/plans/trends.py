@@ -14,11 +14,17 @@ from stockcover.functions.measures import clean_units, round2
 from stockcover.operators.ordering import ROW_ORDER, distinct_lines
 from stockcover.plans.rollups import sales_files
 
+LINES_PER_TASK = 250_000
+
 
 def daily_units_by_product(sales: DataFrame) -> DataFrame:
     """Units and line count per product and sale day (copies once, late lines on their own
-    day); the null product id is a key like any other."""
-    lines = distinct_lines(sales.select(ROW_ORDER, "product_id", "sale_date", "units"))
+    day); the null product id is a key like any other.
+
+    The lines are counted first, so that a task looks for copies among ``LINES_PER_TASK`` lines, however long the feed.
+    """
+    tasks = max(sales.count() // LINES_PER_TASK + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    lines = distinct_lines(sales.select(ROW_ORDER, "product_id", "sale_date", "units"), tasks)
     return lines.groupBy("product_id", "sale_date").agg(
         F.sum(clean_units("units")).alias("units"), F.count("*").alias("lines"))
 
