@@ -28,3 +28,10 @@ def test_daily_units_take_more_tasks_for_more_lines(sales, capsys):
     daily = trends.daily_units_by_product(sales)
     assert _tasks(daily, capsys) == {"31"}
     assert {(row.units, row.lines) for row in daily.collect()} == {(100.0, 50)}
+
+
+def test_period_changes_take_more_tasks_for_more_lines(spark, sales, capsys):
+    files = spark.createDataFrame([(0, "sales", dt.date(2026, 7, 1), 31)], "file_id long, kind string, period_start date, days long")
+    change = trends.period_run_rate_change(sales, files)
+    assert _tasks(change, capsys) == {"31"}
+    assert {(row.product_id, row.units) for row in change.collect()} == {("P0", 200.0), ("P1", 200.0), ("P2", 200.0)}
