@@ -35,3 +35,9 @@ def test_period_changes_take_more_tasks_for_more_lines(spark, sales, capsys):
     change = trends.period_run_rate_change(sales, files)
     assert _tasks(change, capsys) == {"31"}
     assert {(row.product_id, row.units) for row in change.collect()} == {("P0", 200.0), ("P1", 200.0), ("P2", 200.0)}
+
+
+def test_rolling_rates_take_more_tasks_for_more_lines(sales, capsys):
+    rolling = trends.rolling_run_rate(trends.daily_units_by_product(sales))
+    assert _tasks(rolling, capsys) == {"31"}
+    assert {row.units_7d for row in rolling.collect()} == {100.0, 200.0}
